@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopsense.operators import labeling, limits as limit_ops
+from loopsense.operators import labeling, quality, sequences, stats
+from loopsense.operators import limits as limit_ops
 from loopsense.plans import training
 from loopsense.sources import feed, tables
 
@@ -113,3 +114,221 @@ def scan_reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed line with the first reason it would break the export (null when good)."""
     return feed.screen_malformed_lines(tables.read_reading_lines(spark, data_dir))
+
+
+# --- examples shared by the statistics -------------------------------------------
+
+def _examples(spark, data_dir):
+    """Labelled examples at ratio 0.5 over the default range."""
+    return training.training_examples(_readings(spark, data_dir), _limits(spark, data_dir))
+
+
+def _sensors(spark, data_dir):
+    return tables.read_sensors(spark, data_dir)
+
+
+# --- resends, versions, lateness ---------------------------------------------------
+
+def exact_duplicate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings delivered more than once with identical content, with their copy count."""
+    return quality.exact_duplicate_readings(_readings(spark, data_dir))
+
+
+def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with exact resends removed."""
+    return quality.dedup_readings(_readings(spark, data_dir))
+
+
+def latest_reading_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently received version of every (sensor, time) reading."""
+    return quality.latest_reading_version(_readings(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and month, readings received more than an hour after measurement."""
+    return quality.late_arrivals(_readings(spark, data_dir))
+
+
+def sensor_location_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors reporting positions other than their usual or registry one."""
+    return quality.sensor_location_drift(_readings(spark, data_dir), _sensors(spark, data_dir))
+
+
+def velocity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings with NaN, negative or over twice the limit velocities."""
+    return quality.velocity_outliers(_readings(spark, data_dir), _limits(spark, data_dir))
+
+
+def readings_per_sensor_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly coverage matrix per sensor."""
+    return quality.readings_per_sensor_month(_readings(spark, data_dir))
+
+
+def sensor_registry_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor ids across readings, registry and limits, with presence in each."""
+    return quality.sensor_registry_coverage(
+        _readings(spark, data_dir), _sensors(spark, data_dir), _limits(spark, data_dir)
+    )
+
+
+def first_last_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor first and last reading time and days with readings."""
+    return quality.first_last_reading(_readings(spark, data_dir))
+
+
+def feature_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null, NaN, zero, range, mean and distinct profile of each numeric reading column."""
+    return quality.feature_value_profile(_readings(spark, data_dir))
+
+
+def readings_without_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors whose in-range readings have no usable maximum velocity."""
+    in_range = labeling.filter_time_range(_readings(spark, data_dir))
+    return limit_ops.readings_without_limit(in_range, _limits(spark, data_dir))
+
+
+def conflicting_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors with more than one different maximum velocity."""
+    return limit_ops.conflicting_limits(_limits(spark, data_dir), _readings(spark, data_dir))
+
+
+def unused_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Limit rows of sensors that never report."""
+    return limit_ops.unused_limits(_limits(spark, data_dir), _readings(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined feed lines per file and reason."""
+    screened = feed.screen_malformed_lines(tables.read_reading_lines(spark, data_dir))
+    return quality.quarantine_summary(screened)
+
+
+def sensor_screen_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One quality row per reporting sensor."""
+    return quality.sensor_screen_summary(
+        _readings(spark, data_dir), _sensors(spark, data_dir), _limits(spark, data_dir)
+    )
+
+
+def sensor_type_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry sensors and readings per normalised detector type."""
+    return quality.sensor_type_census(_sensors(spark, data_dir), _readings(spark, data_dir))
+
+
+def screen_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading flagged inside or outside the 2009-2014 coverage window."""
+    return labeling.screen_time_coverage(_readings(spark, data_dir))
+
+
+def screen_sensor_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reporting sensor id with its count and registered-range check."""
+    return quality.screen_sensor_id(_readings(spark, data_dir))
+
+
+def screen_sensor_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registry sensor with its detector-type check."""
+    return quality.screen_sensor_type(_sensors(spark, data_dir))
+
+
+# --- jam statistics ---------------------------------------------------------------
+
+def jam_share_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.jam_share_by_sensor(_examples(spark, data_dir))
+
+
+def jam_share_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.jam_share_by_hour_weekday(_examples(spark, data_dir))
+
+
+def jam_share_by_period_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.jam_share_by_period_month(_examples(spark, data_dir))
+
+
+def label_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.label_counts_by_year(_examples(spark, data_dir))
+
+
+def jam_share_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.jam_share_by_ratio(_examples(spark, data_dir))
+
+
+def jam_share_by_rain_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.jam_share_by_rain_bucket(_examples(spark, data_dir))
+
+
+def jam_share_by_temperature_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.jam_share_by_temperature_bucket(_examples(spark, data_dir))
+
+
+def jam_share_by_sensor_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.jam_share_by_sensor_type(_examples(spark, data_dir), _sensors(spark, data_dir))
+
+
+def speed_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.speed_ratio_histogram(_examples(spark, data_dir))
+
+
+def top_jam_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.top_jam_sensors(_examples(spark, data_dir))
+
+
+def limit_exceedance_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.limit_exceedance_by_sensor(_examples(spark, data_dir))
+
+
+def sensor_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.sensor_daily_profile(_readings(spark, data_dir))
+
+
+def sensor_hourly_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.sensor_hourly_velocity(_readings(spark, data_dir))
+
+
+def hourly_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.hourly_traffic_volume(_readings(spark, data_dir))
+
+
+def busiest_sensors_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.busiest_sensors_by_volume(_readings(spark, data_dir))
+
+
+def median_velocity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.median_velocity_by_period(_readings(spark, data_dir))
+
+
+def approx_velocity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_velocity_quantiles(_readings(spark, data_dir))
+
+
+def approx_distinct_sensors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.approx_distinct_sensors_per_day(_readings(spark, data_dir))
+
+
+def free_flow_speed_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.free_flow_speed_estimate(_readings(spark, data_dir), _limits(spark, data_dir))
+
+
+def heavy_reporting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.heavy_reporting_sensors(_readings(spark, data_dir))
+
+
+# --- sequences -----------------------------------------------------------------------
+
+def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.reading_gaps(_readings(spark, data_dir))
+
+
+def jam_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.jam_episodes(_examples(spark, data_dir))
+
+
+def longest_jam_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.longest_jam_per_sensor(sequences.jam_episodes(_examples(spark, data_dir)))
+
+
+def jam_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.jam_transition_counts(_examples(spark, data_dir))
+
+
+def rolling_jam_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.rolling_jam_share(_examples(spark, data_dir))
