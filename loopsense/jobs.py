@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopsense.operators import labeling, quality, sequences, stats
+from loopsense import session
+from loopsense.functions.calendar import epoch_millis
+from loopsense.operators import export, labeling, models, quality, sequences, sites, stats
 from loopsense.operators import limits as limit_ops
-from loopsense.plans import training
+from loopsense.plans import feed_export, requests, restartable, training
 from loopsense.sources import feed, tables
 
 # Request used by the feature-subset export: any order and repeats resolve
@@ -332,3 +334,90 @@ def jam_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_jam_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.rolling_jam_share(_examples(spark, data_dir))
+
+
+# --- calendar and epoch ----------------------------------------------------------------
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts of every reading's wall-clock time."""
+    values = export.feature_values(F.col("ts"))
+    return _readings(spark, data_dir).where(F.col("ts").isNotNull()).select(
+        "sensor_id", "ts", *[values[n].alias(n) for n in ("year", "month", "day", "hour", "minute", "weekday", "period")]
+    )
+
+
+def epoch_millis_by_zone(spark: SparkSession, data_dir: str, tz: str = "Europe/Berlin") -> DataFrame:
+    """Epoch milliseconds of every reading time, read as UTC and as local time in ``tz``."""
+    return _readings(spark, data_dir).where(F.col("ts").isNotNull()).select(
+        "sensor_id",
+        "ts",
+        epoch_millis(F.col("ts"), "UTC").alias("epoch_ms_utc"),
+        epoch_millis(F.col("ts"), tz).alias("epoch_ms_zone"),
+    )
+
+
+def parse_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subset export read back into label, indices and values."""
+    return export.parse_training_lines(jam_training_subset(spark, data_dir))
+
+
+# --- the raw feed, end to end ---------------------------------------------------------------
+
+def ingest_feed_to_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings from every good feed line."""
+    return feed_export.ingest_feed_to_readings(tables.read_reading_lines(spark, data_dir))
+
+
+def jam_training_set_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training lines straight from the raw feed, bad lines set aside."""
+    return feed_export.feed_training_lines(tables.read_reading_lines(spark, data_dir), _limits(spark, data_dir))
+
+
+# --- export requests --------------------------------------------------------------------
+
+def validate_export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity and first failing rule of every logged export request."""
+    return requests.validate_export_requests(tables.read_export_requests(spark, data_dir))
+
+
+def export_request_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training lines of every valid logged request, tagged with its id."""
+    return requests.export_request_lines(
+        tables.read_export_requests(spark, data_dir), _readings(spark, data_dir), _limits(spark, data_dir)
+    )
+
+
+# --- graph and models ---------------------------------------------------------------------
+
+def sensor_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry sensors grouped into sites of transitively close neighbours."""
+    return sites.sensor_site_groups(_sensors(spark, data_dir))
+
+
+def jam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jam classifier trained on 2009-2013 and scored on 2014; the model is saved to the shared folder."""
+    examples = export.feature_frame(_examples(spark, data_dir), keep=("ts",))
+    scored, _ = models.jam_classifier(examples, model_path=session.new_work_dir(spark, "jam-classifier"))
+    return scored
+
+
+def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors clustered by their hourly jam-share profile."""
+    examples = training.reading_features(_readings(spark, data_dir), _limits(spark, data_dir))
+    return models.sensor_profile_clusters(examples)
+
+
+# --- restartable and incremental exports ----------------------------------------------------
+
+def training_export_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full export written slice by slice into the shared folder, read back once complete."""
+    out = session.new_work_dir(spark, "restartable-export")
+    restartable.restartable_export(spark, _readings(spark, data_dir), _limits(spark, data_dir), out)
+    return restartable.read_completed_export(spark, out)
+
+
+def training_increment_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of readings received in 2012 (after 2012-01-01 00:00:00, up to 2013-01-01 00:00:00)."""
+    return restartable.arrival_window_lines(
+        _readings(spark, data_dir), _limits(spark, data_dir), "2012-01-01 00:00:00", "2013-01-01 00:00:00"
+    )

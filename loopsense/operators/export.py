@@ -96,10 +96,12 @@ def encode_lines(
     return df.select(*keep, value.alias("value"))
 
 
-def feature_frame(examples: DataFrame, tz: str = "UTC", label: str = "label") -> DataFrame:
-    """Labelled examples as typed columns, one per catalog feature."""
+def feature_frame(examples: DataFrame, tz: str = "UTC", label: str = "label", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Labelled examples as typed columns, one per catalog feature (plus ``keep`` columns)."""
     values = feature_values(F.col("ts"), tz)
-    return examples.select(F.col(label).cast("int").alias("label"), *[values[n].alias(n) for n in FEATURES])
+    return examples.select(
+        *keep, F.col(label).cast("int").alias("label"), *[values[n].alias(n) for n in FEATURES]
+    )
 
 
 def run_stamp(now: _dt.datetime | None = None) -> str:
@@ -124,3 +126,18 @@ def write_lines(spark: SparkSession, lines: DataFrame, path: str, observation: O
         raise FileExistsError(f"output folder already exists: {path}")
     lines.select("value").write.mode("errorifexists").text(path)
     return dict(observation.get) if observation is not None else {}
+
+
+def parse_training_lines(lines: DataFrame) -> DataFrame:
+    """Read ``label i:v ...`` lines back into ``label``, ``indices`` and ``values`` arrays.
+
+    Lines are split on single spaces with empty pieces ignored, so both the
+    compact and the padded layouts parse the same way.
+    """
+    pieces = F.filter(F.split(F.col("value"), " ", -1), lambda p: p != "")
+    pairs = F.filter(pieces, lambda p, i: i > 0)
+    return lines.select(
+        pieces[0].cast("int").alias("label"),
+        F.transform(pairs, lambda p: F.substring_index(p, ":", 1).cast("int")).alias("indices"),
+        F.transform(pairs, lambda p: F.substring_index(p, ":", -1).cast("double")).alias("values"),
+    )

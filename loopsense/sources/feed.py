@@ -9,7 +9,7 @@ is tagged with a reason instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loopsense.functions.text import (
@@ -115,7 +115,9 @@ def _number(c: Column, cast: str) -> Column:
     return F.when(t == "", F.lit(None).cast(cast)).otherwise(t.try_cast(cast))
 
 
-def parse_feed_lines(lines: DataFrame, keep_text: bool = False) -> tuple[DataFrame, DataFrame]:
+def parse_feed_lines(
+    lines: DataFrame, keep_text: bool = False, observation: Observation | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Screen and parse the feed into typed readings.
 
     Returns ``(readings, quarantine)``.  Readings hold one row per good line
@@ -125,8 +127,17 @@ def parse_feed_lines(lines: DataFrame, keep_text: bool = False) -> tuple[DataFra
     copied field's trimmed text is kept too, in ``<name>_text`` columns
     (empty text becomes null), for exports that print input values as given.
     Quarantine holds ``file_name``, ``line_no``, ``line`` and ``reason``.
+    An ``observation`` collects the counts of kept (not skipped), good and
+    quarantined lines during whichever action runs first.
     """
     tagged = _with_fields(lines).withColumn("reason", screen_reason())
+    if observation is not None:
+        tagged = tagged.observe(
+            observation,
+            F.count(F.lit(1)).alias("kept"),
+            F.count(F.when(F.col("reason").isNull(), 1)).alias("good"),
+            F.count(F.col("reason")).alias("quarantined"),
+        )
     good = tagged.where(F.col("reason").isNull())
     f = [_field(i) for i in range(9)]
     registration_text = trim_spaces(f[2])
