@@ -72,10 +72,16 @@ def training_examples(
     An inner join plus null filters lets Catalyst push ``isnotnull`` into
     both scans.  Duplicated readings and repeated limit rows are kept.
     """
+    return label_pairs(filter_time_range(readings, start, end), limits, ratio)
+
+
+def label_pairs(readings: DataFrame, limits: DataFrame, ratio: float = DEFAULT_RATIO) -> DataFrame:
+    """Readings paired with every non-null limit of their sensor and labelled;
+    readings without velocity or limit are left out.  No time filter."""
     ratio = check_ratio(ratio)
-    in_range = filter_time_range(readings, start, end).where(F.col("velocity").isNotNull())
+    moving = readings.where(F.col("velocity").isNotNull())
     usable = limits.where(F.col("max_velocity").isNotNull())
-    pairs = attach_limits(in_range, usable, how="inner")
+    pairs = attach_limits(moving, usable, how="inner")
     return pairs.withColumn("label", jam_label(F.col("velocity"), F.col("max_velocity"), ratio))
 
 
