@@ -19,13 +19,14 @@ from loopsense.functions.text import double_text
 from loopsense import session
 
 
-def feature_values(ts: Column = F.col("ts"), tz: str = "UTC") -> dict[str, Column]:
+def feature_values(ts: Column | None = None, tz: str = "UTC") -> dict[str, Column]:
     """Typed value of every catalog feature, keyed by name, in catalog order.
 
     Calendar parts come from the wall-clock ``ts``; ``timestamp`` is epoch
     milliseconds of ``ts`` read in ``tz``.  The other features copy the
-    reading column of the same name.
+    reading column of the same name.  ``ts`` defaults to the ``ts`` column.
     """
+    ts = F.col("ts") if ts is None else ts
     hour = F.hour(ts)
     derived = {
         "timestamp": epoch_millis(ts, tz),

@@ -88,8 +88,12 @@ def _optional_decimal_ok(c: Column) -> Column:
     return (t == "") | is_decimal(t)
 
 
-def screen_reason(fields: Column = F.col("_fields")) -> Column:
-    """The first reason a split line would break the export, else null."""
+def screen_reason(fields: Column | None = None) -> Column:
+    """The first reason a split line would break the export, else null.
+
+    ``fields`` is the array of split fields (default: the ``_fields`` column).
+    """
+    fields = F.col("_fields") if fields is None else fields
     f = [F.get(fields, i) for i in range(9)]
     velocity = trim_spaces(f[3])
     other_numbers_ok = _optional_decimal_ok(f[2])
