@@ -45,4 +45,4 @@ def double_text(c: Column) -> Column:
     exact = s.try_cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(exact, r"(\.[0-9]*?)0+$", "$1")
     plain = F.regexp_replace(trimmed, r"\.$", ".0")
-    return F.when(s.contains("E") & exact.isNotNull(), plain).otherwise(s)
+    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
