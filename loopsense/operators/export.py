@@ -86,6 +86,7 @@ def encode_lines(
     joined by single spaces, the historical byte layout.
     """
     chosen = select_features(features)
+    df = session.spread_across_cores(df)
     texts = feature_texts(df, tz, text_columns)
     tokens = {name: F.concat(F.lit(f"{i}:"), texts[name]) for i, name in enumerate(chosen, start=1)}
     label_text = F.col(label).cast("string")

@@ -23,6 +23,20 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(small) if small.count() <= max_rows else small
 
 
+def spread_across_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over at least one partition per core when it has fewer.
+
+    Row-heavy projections (rendering text lines) run one task per input
+    split; a small table stored as one Parquet row group would otherwise
+    use one core.  Inputs with at least as many splits as cores -- any
+    large table -- are returned unchanged, with no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
