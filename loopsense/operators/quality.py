@@ -48,17 +48,34 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
 def latest_reading_version(readings: DataFrame) -> DataFrame:
     """For each (sensor_id, ts) the rows with the greatest ``received_at``, each distinct row once.
 
-    One shuffle: the window partitions by (sensor_id, ts) and the following
-    distinct reuses that partitioning.  Arrival order does not matter.
+    Resends are removed first and the newest arrival per (sensor, time) is a
+    partial aggregation, so even a key resent millions of times is combined
+    inside each task; the rows are then matched to it with a join on
+    (sensor_id, ts, received_at).  Arrival order does not matter.
     """
-    w = Window.partitionBy("sensor_id", "ts")
-    return (
-        readings.where(F.col("ts").isNotNull())
-        .withColumn("_latest", F.max("received_at").over(w))
-        .where(F.col("received_at") == F.col("_latest"))
-        .select(*READINGS_COLUMNS)
-        .dropDuplicates()
-    )
+    distinct = readings.where(F.col("ts").isNotNull()).select(*READINGS_COLUMNS).dropDuplicates()
+    newest = distinct.groupBy("sensor_id", "ts").agg(F.max("received_at").alias("received_at"))
+    return distinct.join(newest, ["sensor_id", "ts", "received_at"], "left_semi")
+
+
+def merge_current_readings(spark, updates: DataFrame, table: str, version: str) -> str:
+    """Merge ``updates`` into the current-readings table at ``table`` (keyed by sensor and time).
+
+    The new version holds the latest version of every (sensor_id, ts) over
+    the old table and the updates; it is published as ``version``.
+    """
+    from loopsense import snapshots
+
+    def build(current):
+        rows = updates.select(*READINGS_COLUMNS)
+        return latest_reading_version(rows if current is None else current.unionByName(rows))
+
+    return snapshots.publish(spark, table, version, build)
+
+
+def write_readings_table(readings: DataFrame, path: str) -> None:
+    """Write readings (such as the deduplicated ones) as a new Parquet table."""
+    readings.select(*READINGS_COLUMNS).write.mode("errorifexists").parquet(path)
 
 
 def late_arrivals(readings: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:

@@ -208,17 +208,18 @@ def training_lines_by_month(readings: DataFrame, limits: DataFrame, ratio: float
     return encode_lines(examples, chosen, tz=tz, keep=("year", "month"))
 
 
-def write_by_month(lines_by_month: DataFrame, path: str) -> None:
+def write_by_month(lines_by_month: DataFrame, path: str, files_per_month: int = 8) -> None:
     """Write lines as text into one folder per year and month (``year=Y/month=M``).
 
-    Rows are clustered by month before the write so each task writes few
-    files; the shuffle is on (year, month) and spread by a hash of the line
-    so one busy month is split over many tasks.
+    Rows are clustered by month before the write so each task writes into
+    few folders; a hash of the line splits every month over up to
+    ``files_per_month`` tasks, so one busy month is never a single task.
     """
-    n = lines_by_month.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    spread = (F.abs(F.xxhash64("value")) % F.lit(int(n))).alias("_spread")
+    n = int(lines_by_month.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = (F.abs(F.xxhash64("value")) % F.lit(files_per_month)).alias("_spread")
     (
-        lines_by_month.repartition(int(n), "year", "month", spread)
+        lines_by_month.repartition(n, "year", "month", spread)
+        .drop("_spread")
         .write.mode("errorifexists")
         .partitionBy("year", "month")
         .text(path)

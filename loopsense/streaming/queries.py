@@ -14,13 +14,11 @@ session zone.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loopsense import session
+from loopsense import snapshots
 from loopsense.functions.calendar import UNIX_EPOCH, elapsed_seconds, ntz
 from loopsense.functions.catalog import FEATURES
 from loopsense.operators.export import encode_lines
@@ -44,7 +42,6 @@ READINGS_SCHEMA = T.StructType(
     ]
 )
 LINES_SCHEMA = "file_name string, line_no int, line string"
-CURRENT_MARKER = "_CURRENT"
 
 
 def instant(ts: Column) -> Column:
@@ -163,31 +160,19 @@ def jam_share_windows_stream(readings: DataFrame, limits: DataFrame, ratio: floa
 
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
     """The current version of a snapshot table, or None before the first batch."""
-    version = session.read_marker(spark, f"{table}/{CURRENT_MARKER}")
-    if not version:
-        return None
-    return spark.read.parquet(f"{table}/v={version.strip()}")
+    return snapshots.read_current(spark, table)
 
 
 def upsert_snapshot(table: str, key: list[str], merge):
     """A ``foreachBatch`` function that merges each batch into a versioned table.
 
-    ``merge(current_or_None, batch)`` returns the new full table.  Version
-    ``v=<batch id>`` is written through an attempt folder and published by
-    rename; ``_CURRENT`` then points at it.  A replayed batch finds its
-    version published and only moves the pointer.
+    ``merge(current_or_None, batch)`` returns the new full table, published
+    as version ``v=<batch id>``.  A replayed batch finds its version
+    published and only moves the pointer.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        target = f"{table}/v={batch_id}"
-        if not session.path_exists(spark, target):
-            current = read_snapshot(spark, table)
-            merged = merge(current, batch)
-            attempt = f"{table}/_attempts/v={batch_id}-{uuid.uuid4().hex}"
-            merged.write.mode("errorifexists").parquet(attempt)
-            session.rename(spark, attempt, target)
-        session.write_marker(spark, f"{table}/{CURRENT_MARKER}", str(batch_id))
+        snapshots.publish(batch.sparkSession, table, str(batch_id), lambda current: merge(current, batch))
 
     return apply
 

@@ -114,3 +114,18 @@ def test_heavy_reporting_threshold(spark):
 def test_hour_start_stays_zone_less(spark):
     df = spark.createDataFrame([(ts("2012-03-25 02:45:10"),)], "ts timestamp_ntz")
     assert df.select(stats.hour_start(F.col("ts")).alias("h")).first().h == ts("2012-03-25 02:00:00")
+
+
+def test_current_readings_table_merges_corrections(spark, scratch):
+    first = [(5, "2012-01-01 10:00:00", 1, 10.0, 0.0, 0.0, 1.0, 1.0, 1.0, "2012-01-01 10:00:05"),
+             (6, "2012-01-01 10:00:00", 1, 15.0, 0.0, 0.0, 1.0, 1.0, 1.0, "2012-01-01 10:00:05")]
+    second = [(5, "2012-01-01 10:00:00", 1, 20.0, 0.0, 0.0, 1.0, 1.0, 1.0, "2012-01-02 09:00:00"),
+              (6, "2012-01-01 10:00:00", 1, 99.0, 0.0, 0.0, 1.0, 1.0, 1.0, "2012-01-01 10:00:01")]
+    table = f"{scratch}/current"
+    quality.merge_current_readings(spark, readings_df(spark, first), table, "1")
+    quality.merge_current_readings(spark, readings_df(spark, second), table, "2")
+    quality.merge_current_readings(spark, readings_df(spark, second), table, "2")
+    from loopsense import snapshots
+
+    got = sorted((r.sensor_id, r.velocity) for r in snapshots.read_current(spark, table).collect())
+    assert got == [(5, 20.0), (6, 15.0)]

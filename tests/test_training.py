@@ -215,3 +215,14 @@ def test_request_order_and_repeats_do_not_matter(spark, request_names):
     for line in got:
         indices = [int(t.split(":")[0]) for t in line.split(" ")[1:]]
         assert indices == list(range(1, len(canonical) + 1))
+
+
+def test_month_partitions_hold_their_own_lines(spark, scratch, golden):
+    readings, limits = golden
+    path = f"{scratch}/by_month"
+    training.write_by_month(training.training_lines_by_month(readings, limits), path)
+    back = spark.read.text(path).collect()
+    assert sorted(r.value for r in back) == GOLDEN_ALL
+    for r in back:
+        tokens = r.value.split(" ")
+        assert f"3:{r.year}" in tokens and f"4:{r.month}" in tokens
