@@ -24,6 +24,15 @@ def _with_bucket(df: DataFrame, order: str) -> DataFrame:
     return df.withColumn(BUCKET, F.to_date(order))
 
 
+def bucketed(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """``df`` with its day bucket, hash-partitioned by (keys, bucket).
+
+    Aggregations by (keys, bucket, ...) and windows over (keys, bucket)
+    that follow reuse this partitioning, so the rows are shuffled once.
+    """
+    return _with_bucket(df, order).repartition(*keys, BUCKET)
+
+
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_<c>`` for ``order`` and each ``carry`` column: the values of the
     previous row of the same key in ``order`` (null for the first row).
@@ -32,14 +41,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, carry: Sequenc
     """
     cols = [order, *carry]
     rec = F.struct(*[F.col(c) for c in cols])
-    bucketed = _with_bucket(df, order)
+    rows = df if BUCKET in df.columns else _with_bucket(df, order)
     w_in = Window.partitionBy(*keys, BUCKET).orderBy(order)
-    within = bucketed.withColumn("_prev", F.lag(rec).over(w_in))
-    last = bucketed.groupBy(*keys, BUCKET).agg(F.max_by(rec, F.col(order)).alias("_last"))
+    within = rows.withColumn("_prev", F.lag(rec).over(w_in))
+    last = within.groupBy(*keys, BUCKET).agg(F.max_by(rec, F.col(order)).alias("_last"))
     w_b = Window.partitionBy(*keys).orderBy(BUCKET)
     carried = last.withColumn("_carry", F.lag("_last").over(w_b)).select(*keys, BUCKET, "_carry")
     joined = within.join(carried, [*keys, BUCKET]).withColumn("_p", F.coalesce("_prev", "_carry"))
-    return joined.select(*df.columns, *[F.col("_p")[c].alias(f"prev_{c}") for c in cols])
+    out = [c for c in df.columns if c != BUCKET]
+    return joined.select(*out, *[F.col("_p")[c].alias(f"prev_{c}") for c in cols])
 
 
 def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
@@ -55,9 +65,22 @@ def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str,
 
 
 def reading_gaps(readings: DataFrame, min_gap_hours: float = 24.0) -> DataFrame:
-    """Consecutive distinct reading times of a sensor more than ``min_gap_hours`` apart."""
-    times = readings.where(F.col("ts").isNotNull()).select("sensor_id", "ts").distinct()
-    seq = with_previous(times, ["sensor_id"], "ts")
+    """Consecutive distinct reading times of a sensor more than ``min_gap_hours`` apart.
+
+    Gaps of a day or more can only lie between days, so the first and last
+    time of every (sensor, day) -- a partial aggregation -- is all that is
+    ordered.  Shorter thresholds look at every consecutive pair.
+    """
+    located = readings.where(F.col("ts").isNotNull())
+    if min_gap_hours >= 24:
+        days = located.groupBy("sensor_id", F.to_date("ts").alias(BUCKET)).agg(
+            F.min("ts").alias("_first"), F.max("ts").alias("_last")
+        )
+        w = Window.partitionBy("sensor_id").orderBy(BUCKET)
+        seq = days.select("sensor_id", F.lag("_last").over(w).alias("prev_ts"), F.col("_first").alias("ts"))
+    else:
+        times = bucketed(located.select("sensor_id", "ts"), ["sensor_id"], "ts").select("sensor_id", BUCKET, "ts").distinct()
+        seq = with_previous(times, ["sensor_id"], "ts")
     gap = elapsed_seconds(F.col("prev_ts"), F.col("ts"))
     return seq.where(gap > F.lit(min_gap_hours * 3600)).select(
         "sensor_id",
@@ -68,35 +91,86 @@ def reading_gaps(readings: DataFrame, min_gap_hours: float = 24.0) -> DataFrame:
 
 
 def jam_states(examples: DataFrame) -> DataFrame:
-    """One state per sensor and distinct time: 0 (jammed) when any example there is a jam, else 1."""
-    return examples.groupBy("sensor_id", "ts").agg(F.min("label").alias("state"))
+    """One state per sensor and distinct time: 0 (jammed) when any example there is a jam, else 1.
+
+    The result keeps the day bucket and the (sensor, day) partitioning.
+    """
+    rows = bucketed(examples.select("sensor_id", "ts", "label"), ["sensor_id"], "ts")
+    return rows.groupBy("sensor_id", BUCKET, "ts").agg(F.min("label").alias("state"))
 
 
 def jam_transition_counts(examples: DataFrame) -> DataFrame:
-    """Moves between consecutive distinct times of a sensor, counted by (from, to) state."""
-    seq = with_previous(jam_states(examples), ["sensor_id"], "ts", ["state"])
+    """Moves between consecutive distinct times of a sensor, counted by (from, to) state.
+
+    One aggregation per (sensor, day) counts the moves inside the day and
+    keeps the day's first and last state; the move into each day from the
+    previous one comes from ordering those day rows per sensor.
+    """
+    states = jam_states(examples)
+    w_in = Window.partitionBy("sensor_id", BUCKET).orderBy("ts")
+    seq = states.withColumn("_prev", F.lag("state").over(w_in))
+    pairs = [(a, b) for a in (0, 1) for b in (0, 1)]
+    days = seq.groupBy("sensor_id", BUCKET).agg(
+        *[F.count(F.when((F.col("_prev") == a) & (F.col("state") == b), 1)).alias(f"_n{a}{b}") for a, b in pairs],
+        F.min_by("state", "ts").alias("_first"),
+        F.max_by("state", "ts").alias("_last"),
+    )
+    w_b = Window.partitionBy("sensor_id").orderBy(BUCKET)
+    into_day = days.withColumn("_from", F.lag("_last").over(w_b))
+    totals = into_day.groupBy("sensor_id").agg(
+        *[
+            F.sum(F.col(f"_n{a}{b}") + F.when((F.col("_from") == a) & (F.col("_first") == b), 1).otherwise(0)).alias(f"_n{a}{b}")
+            for a, b in pairs
+        ]
+    )
+    rows = F.explode(
+        F.array(*[F.struct(F.lit(a).alias("from_label"), F.lit(b).alias("to_label"), F.col(f"_n{a}{b}").alias("n")) for a, b in pairs])
+    )
     return (
-        seq.where(F.col("prev_ts").isNotNull())
-        .groupBy("sensor_id", F.col("prev_state").alias("from_label"), F.col("state").alias("to_label"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        totals.select("sensor_id", rows.alias("_t"))
+        .select("sensor_id", "_t.from_label", "_t.to_label", F.col("_t.n").cast("bigint").alias("n"))
+        .where(F.col("n") > 0)
     )
 
 
 def jam_episodes(examples: DataFrame, max_step_minutes: float = 5.0) -> DataFrame:
     """Maximal runs of jammed times, each at most ``max_step_minutes`` after the previous.
 
-    A jammed time starts an episode unless the previous time was jammed and
-    close enough; every jammed time then belongs to the latest start at or
-    before it, found with a running maximum.
+    A jammed time starts an episode unless the previous time of its sensor
+    was jammed and close enough; every jammed time belongs to the latest
+    start at or before it.  Inside a day bucket this is a window over the
+    bucket's rows; whether a bucket's first row starts an episode, and the
+    latest start before the bucket, come from a one-row-per-bucket summary.
     """
-    seq = with_previous(jam_states(examples), ["sensor_id"], "ts", ["state"])
-    step = elapsed_seconds(F.col("prev_ts"), F.col("ts"))
-    continues = (F.col("prev_state") == 0) & (step <= F.lit(max_step_minutes * 60))
-    jammed = seq.where(F.col("state") == 0).withColumn(
-        "_start", F.when(~F.coalesce(continues, F.lit(False)), F.col("ts"))
+    step = F.lit(max_step_minutes * 60)
+    states = jam_states(examples)
+    w_in = Window.partitionBy("sensor_id", BUCKET).orderBy("ts")
+    seq = states.withColumns({"_prev_ts": F.lag("ts").over(w_in), "_prev_state": F.lag("state").over(w_in)})
+    continues = (F.col("_prev_state") == 0) & (elapsed_seconds(F.col("_prev_ts"), F.col("ts")) <= step)
+    known_start = F.when((F.col("state") == 0) & F.col("_prev_ts").isNotNull() & ~continues, F.col("ts"))
+    seq = seq.withColumn("_known", F.max(known_start).over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+    summary = seq.groupBy("sensor_id", BUCKET).agg(
+        F.min_by(F.struct("ts", "state"), F.col("ts")).alias("_first"),
+        F.max_by(F.struct("ts", "state"), F.col("ts")).alias("_last"),
+        F.max("_known").alias("_known_max"),
+    )
+    w_b = Window.partitionBy("sensor_id").orderBy(BUCKET)
+    prev_last = F.lag("_last").over(w_b)
+    first_starts = (F.col("_first.state") == 0) & ~F.coalesce(
+        (prev_last["state"] == 0) & (elapsed_seconds(prev_last["ts"], F.col("_first.ts")) <= step), F.lit(False)
+    )
+    resolved = summary.withColumn("_first_start", F.when(first_starts, F.col("_first.ts"))).withColumn(
+        "_bucket_start", F.greatest("_known_max", "_first_start")
+    )
+    carried = resolved.select(
+        "sensor_id",
+        BUCKET,
+        "_first_start",
+        F.max("_bucket_start").over(w_b.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
     )
-    located = with_running_max(jammed, ["sensor_id"], "ts", "_start", "start_ts")
-    return located.groupBy("sensor_id", "start_ts").agg(
+    jammed = seq.where(F.col("state") == 0).join(carried, ["sensor_id", BUCKET])
+    start = F.coalesce(F.greatest("_known", "_first_start"), F.col("_carry"))
+    return jammed.groupBy("sensor_id", start.alias("start_ts")).agg(
         F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_times")
     )
 
