@@ -421,3 +421,20 @@ def training_increment_by_arrival(spark: SparkSession, data_dir: str) -> DataFra
     return restartable.arrival_window_lines(
         _readings(spark, data_dir), _limits(spark, data_dir), "2012-01-01 00:00:00", "2013-01-01 00:00:00"
     )
+
+
+# --- further reports --------------------------------------------------------------------
+
+def export_left_out_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-range readings the export leaves out, per reason, with the sensors affected."""
+    return training.left_out_summary(_readings(spark, data_dir), _limits(spark, data_dir))
+
+
+def jam_share_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jam share per site of neighbouring registry sensors."""
+    return stats.jam_share_by_site(_examples(spark, data_dir), sites.sensor_site_groups(_sensors(spark, data_dir)))
+
+
+def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed file: lines, skipped lines, good lines and quarantined lines."""
+    return feed.feed_file_quality(tables.read_reading_lines(spark, data_dir))

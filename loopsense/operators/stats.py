@@ -272,3 +272,17 @@ def heavy_reporting_sensors(readings: DataFrame, min_share: float = 0.01) -> Dat
         .where(F.col("est_rows") >= F.col("_total") * F.lit(min_share))
         .select("sensor_id", "est_rows", (F.col("est_rows") / F.col("_total")).alias("share"))
     )
+
+
+def jam_share_by_site(examples: DataFrame, site_groups: DataFrame) -> DataFrame:
+    """Jam share per site (sensors grouped by closeness); sensors outside the registry are left out."""
+    joined = examples.join(checked_broadcast(site_groups.select("sensor_id", "site_id", "site_size")), "sensor_id")
+    return (
+        joined.groupBy("site_id", "site_size")
+        .agg(
+            F.countDistinct("sensor_id").alias("n_sensors"),
+            _n().alias("n_examples"),
+            F.count(F.when(F.col("label") == 0, 1)).alias("n_jam"),
+        )
+        .withColumn("jam_share", F.col("n_jam") / F.col("n_examples"))
+    )

@@ -91,6 +91,24 @@ def reading_features(readings: DataFrame, limits: DataFrame, ratio: float = DEFA
     return feature_frame(training_examples(readings, limits, ratio, start, end), tz)
 
 
+def left_out_summary(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START,
+                     end: str = DEFAULT_END) -> DataFrame:
+    """In-range reading/limit pairs the export leaves out, by the first reason that applies:
+    ``no_limit_row``, ``null_limit``, ``null_velocity``.  ``n_readings`` counts pairs,
+    ``n_sensors`` distinct sensors."""
+    pairs = labelled_pairs(readings, limits, DEFAULT_RATIO, start, end)
+    reason = (
+        F.when(F.col("has_limit_row").isNull(), "no_limit_row")
+        .when(F.col("max_velocity").isNull(), "null_limit")
+        .when(F.col("velocity").isNull(), "null_velocity")
+    )
+    return (
+        pairs.where(F.col("label").isNull())
+        .groupBy(reason.alias("reason"))
+        .agg(F.count(F.lit(1)).alias("n_readings"), F.countDistinct("sensor_id").alias("n_sensors"))
+    )
+
+
 def training_lines(
     readings: DataFrame,
     limits: DataFrame,

@@ -43,10 +43,15 @@ REASONS = ("bad_field_count", "bad_timestamp", "bad_velocity", "bad_number")
 _COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
+def clean_line(line: Column) -> Column:
+    """The line without one leading byte-order mark and one trailing carriage return."""
+    return F.regexp_replace(F.regexp_replace(line, "^\ufeff", ""), r"\r\z", "")
+
+
 def clean_feed_lines(lines: DataFrame) -> DataFrame:
-    """Drop one leading byte-order mark and one trailing carriage return,
-    then skip lines that are empty or the header text."""
-    cleaned = F.regexp_replace(F.regexp_replace(F.col("line"), "^\ufeff", ""), r"\r\z", "")
+    """Clean every line (see :func:`clean_line`), then skip lines that are
+    empty or the header text."""
+    cleaned = clean_line(F.col("line"))
     return (
         lines.withColumn("line", cleaned)
         .where((F.col("line") != "") & (F.col("line") != HEADER_TEXT))
@@ -167,3 +172,18 @@ def parse_feed_lines(
         "file_name", "line_no", "line", "reason"
     )
     return readings, quarantine
+
+
+def feed_file_quality(lines: DataFrame) -> DataFrame:
+    """Per feed file: all lines, skipped lines (empty or header), good and quarantined lines."""
+    cleaned = clean_line(F.col("line"))
+    skipped = (cleaned == "") | (cleaned == HEADER_TEXT)
+    tagged = lines.select(
+        "file_name", skipped.alias("_skipped"), F.when(~skipped, screen_reason(split_fields(cleaned))).alias("_reason")
+    )
+    return tagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("_skipped"), 1)).alias("n_skipped"),
+        F.count(F.when(~F.col("_skipped") & F.col("_reason").isNull(), 1)).alias("n_good"),
+        F.count(F.col("_reason")).alias("n_quarantined"),
+    )

@@ -103,3 +103,11 @@ def test_ingest_loads_each_file_once(spark, scratch, lines):
     loaded = feed_export.read_ingested(spark, table)
     assert loaded.count() == sum(1 for _, reason in CASES if reason is None)
     assert spark.read.parquet(f"{table}/quarantine").count() == sum(1 for _, reason in CASES if reason)
+
+
+def test_file_quality_adds_up(lines):
+    got = {r.file_name: r for r in feed.feed_file_quality(lines).collect()}
+    bad = sum(1 for _, reason in CASES if reason)
+    f1, f2 = got["f1.csv"], got["f2.csv"]
+    assert (f1.n_lines, f1.n_skipped, f1.n_good, f1.n_quarantined) == (len(CASES), 0, len(CASES) - bad, bad)
+    assert (f2.n_lines, f2.n_skipped, f2.n_good, f2.n_quarantined) == (len(SKIPPED), len(SKIPPED), 0, 0)

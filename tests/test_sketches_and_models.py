@@ -104,3 +104,16 @@ def test_profile_clusters_cover_every_sensor(spark, sf001):
     per_sensor = jobs.jam_share_by_sensor(spark, sf001)
     assert clusters.count() == per_sensor.count()
     assert clusters.select("sensor_id").distinct().count() == clusters.count()
+
+
+def test_site_jam_shares_add_up(spark, sf0001):
+    from loopsense.operators import stats
+
+    examples = jobs._examples(spark, sf0001)
+    site_groups = sites.sensor_site_groups(tables.read_sensors(spark, sf0001))
+    per_site = stats.jam_share_by_site(examples, site_groups)
+    registered = examples.join(site_groups, "sensor_id", "left_semi")
+    totals = per_site.agg(F.sum("n_examples"), F.sum("n_jam")).first()
+    assert totals[0] == registered.count()
+    assert totals[1] == registered.where("label = 0").count()
+    assert per_site.where("n_sensors > site_size").count() == 0
