@@ -13,6 +13,8 @@ from loopsense.functions.text import (
     is_decimal,
     is_integer,
     is_timestamp_text,
+    parse_double,
+    parse_timestamp,
     trim_spaces,
 )
 
@@ -27,6 +29,8 @@ __all__ = [
     "is_timestamp_text",
     "iso_weekday",
     "ntz",
+    "parse_double",
+    "parse_timestamp",
     "select_features",
     "trim_spaces",
 ]

@@ -46,3 +46,22 @@ def double_text(c: Column) -> Column:
     trimmed = F.regexp_replace(exact, r"(\.[0-9]*?)0+$", "$1")
     plain = F.regexp_replace(trimmed, r"\.$", ".0")
     return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
+
+
+def parse_timestamp(c: Column) -> Column:
+    """Reading time text to ``TIMESTAMP_NTZ``; text that is not ``yyyy-MM-dd HH:mm:ss[.f]``
+    naming a real time fails the query.  Null stays null."""
+    return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(
+        is_timestamp_text(c), c.try_cast("timestamp_ntz")
+    ).otherwise(F.raise_error(F.concat(F.lit("invalid reading time: "), c)).cast("timestamp_ntz"))
+
+
+def parse_double(c: Column) -> Column:
+    """Number text (surrounding spaces allowed, ``NaN`` accepted) to a double; other text
+    fails the query.  Null and empty text give null."""
+    t = trim_spaces(c)
+    return (
+        F.when(c.isNull() | (t == ""), F.lit(None).cast("double"))
+        .when(is_decimal(t) | (t == "NaN"), t.try_cast("double"))
+        .otherwise(F.raise_error(F.concat(F.lit("invalid number: "), c)).cast("double"))
+    )

@@ -88,7 +88,7 @@ def encode_lines(
     chosen = select_features(features)
     df = session.spread_across_cores(df)
     texts = feature_texts(df, tz, text_columns)
-    tokens = {name: F.concat(F.lit(f"{i}:"), texts[name]) for i, name in enumerate(chosen, start=1)}
+    tokens = dict(zip(chosen, index_features(texts, chosen)))
     label_text = F.col(label).cast("string")
     if padded:
         slots = [F.coalesce(tokens[n], F.lit("")) if n in tokens else F.lit("") for n in FEATURES]
@@ -98,6 +98,21 @@ def encode_lines(
     return df.select(*keep, value.alias("value"))
 
 
+def index_features(columns: dict[str, Column], features) -> list[Column]:
+    """``i:value`` tokens for the selected features, numbered 1..k in catalog order.
+
+    ``columns`` maps feature names to their text; a null text gives a null
+    token, which the line encoder skips.
+    """
+    chosen = select_features(features)
+    return [F.concat(F.lit(f"{i}:"), columns[name]) for i, name in enumerate(chosen, start=1)]
+
+
+def encode_libsvm(examples: DataFrame, features=FEATURES, padded: bool = False, tz: str = "UTC") -> DataFrame:
+    """Labelled examples to ``value`` lines; see :func:`encode_lines`."""
+    return encode_lines(examples, features, padded=padded, tz=tz)
+
+
 def feature_frame(examples: DataFrame, tz: str = "UTC", label: str = "label", keep: tuple[str, ...] = ()) -> DataFrame:
     """Labelled examples as typed columns, one per catalog feature (plus ``keep`` columns)."""
     values = feature_values(F.col("ts"), tz)
@@ -117,6 +132,13 @@ def export_folder(prefix: str, stamp: str | None = None) -> str:
     return f"{prefix}{stamp if stamp is not None else run_stamp()}.libsvm"
 
 
+def write_libsvm(spark: SparkSession, lines: DataFrame, prefix: str, stamp: str | None = None) -> str:
+    """Write lines to ``prefix + stamp + .libsvm`` (a new folder); returns the folder."""
+    path = export_folder(prefix, stamp)
+    write_lines(spark, lines, path)
+    return path
+
+
 def write_lines(spark: SparkSession, lines: DataFrame, path: str, observation: Observation | None = None) -> dict:
     """Write ``value`` lines as uncompressed text part files into a new folder.
 

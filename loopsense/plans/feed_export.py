@@ -108,3 +108,20 @@ def export_training_set_from_feed(
         "skipped": int(totals["lines"]) - int(screened["kept"]),
         "quarantined": int(screened["quarantined"]),
     }
+
+
+def training_lines_from_csv_files(
+    spark: SparkSession,
+    readings_path: str,
+    limits_path: str,
+    ratio: float = DEFAULT_RATIO,
+    features=FEATURES,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+) -> DataFrame:
+    """The classic job over CSV files: readings screened line by line, limits parsed, lines encoded."""
+    from loopsense.sources.csv_files import read_feed_files, read_limits_csv, typed_limits
+
+    readings, _ = parse_feed_lines(read_feed_files(spark, readings_path), keep_text=True)
+    limits = typed_limits(read_limits_csv(spark, limits_path))
+    return feed_readings_to_lines(readings, limits, ratio, features, start, end)

@@ -129,6 +129,23 @@ def training_lines(
     return encode_lines(examples, chosen, padded=padded, tz=tz)
 
 
+def build_training_set(
+    readings: DataFrame,
+    limits: DataFrame,
+    ratio: float = DEFAULT_RATIO,
+    features=FEATURES,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    padded: bool = False,
+    tz: str = "UTC",
+    strict: bool = False,
+) -> DataFrame:
+    """The whole job as one lazy plan: limits joined, time range kept, jams labelled,
+    features encoded.  ``strict`` fails on readings without limit or velocity."""
+    build = strict_training_lines if strict else training_lines
+    return build(readings, limits, ratio, features, start, end, padded, tz)
+
+
 def count_missing(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START,
                   end: str = DEFAULT_END) -> int:
     """In-range pairs that lack a limit row, a non-null limit or a velocity."""

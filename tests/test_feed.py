@@ -111,3 +111,48 @@ def test_file_quality_adds_up(lines):
     f1, f2 = got["f1.csv"], got["f2.csv"]
     assert (f1.n_lines, f1.n_skipped, f1.n_good, f1.n_quarantined) == (len(CASES), 0, len(CASES) - bad, bad)
     assert (f2.n_lines, f2.n_skipped, f2.n_good, f2.n_quarantined) == (len(SKIPPED), len(SKIPPED), 0, 0)
+
+
+def test_csv_files_round_trip(spark, scratch):
+    from loopsense.plans import feed_export
+    from loopsense.sources import csv_files
+
+    readings_dir = f"{scratch}/readings_csv"
+    limits_dir = f"{scratch}/limits_csv"
+    import os
+
+    os.makedirs(readings_dir)
+    os.makedirs(limits_dir)
+    # Made-up delivery files: one clean, one with a header, a quoted decimal comma and a CRLF ending.
+    with open(f"{readings_dir}/a.csv", "w", encoding="utf-8", newline="") as f:
+        f.write(GOOD + "\n" + "500,2012-02-29 17:59:00,22,39.5,1.5,-2.0,52.4800,13.3500,1.0\n")
+    with open(f"{readings_dir}/b.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("sensor_id,timestamp,registration,velocity,rainfall,temperature,latitude,longitude,completeness\r\n")
+        f.write('182,2012-03-05 06:00:00,40,49.9,"1,5",5.0,52.5200,13.4050,1.0\r\n')
+        f.write("182,2012-03-05 11:59:00,35,50,,9.5,52.5200,13.4050,0.8\r\n")
+    with open(f"{limits_dir}/l.csv", "w", encoding="utf-8") as f:
+        f.write("182,100\n500,80\n")
+    lines_df = csv_files.read_feed_files(spark, readings_dir)
+    assert lines_df.count() == 5
+    assert {r.line_no for r in lines_df.collect()} == {1, 2, 3}
+    text = csv_files.read_readings_csv(spark, f"{readings_dir}/a.csv").collect()
+    assert text[0].latitude == "52.5200" and text[0].sensor_id == "182"
+    limits = csv_files.typed_limits(csv_files.read_limits_csv(spark, limits_dir))
+    assert sorted((r.sensor_id, r.max_velocity) for r in limits.collect()) == [(182, 100.0), (500, 80.0)]
+    got = sorted(r.value for r in feed_export.training_lines_from_csv_files(
+        spark, readings_dir, limits_dir, features=["sensor_id", "hour", "velocity", "rainfall"]).collect())
+    assert got == ["0 1:182 2:6 3:49.9 4:0.2", "0 1:500 2:17 3:39.5 4:1.5", "1 1:182 2:11 3:50"]
+
+
+def test_strict_parsers(spark):
+    from pyspark.sql import functions as F
+
+    from loopsense.functions import parse_double, parse_timestamp
+
+    ok = spark.createDataFrame([(" 45.5 ", "2012-03-05 06:00:00"), ("NaN", None), ("", "2012-02-29 00:00:00.5")], "v string, t string")
+    rows = ok.select(parse_double(F.col("v")).alias("v"), parse_timestamp(F.col("t")).alias("t")).collect()
+    assert rows[0].v == 45.5 and rows[1].v != rows[1].v and rows[2].v is None and rows[1].t is None
+    for bad_v, bad_t in (("45,5", "2012-03-05 06:00:00"), ("1", "2012-03-05T06:00:00"), ("1", "2013-02-30 06:00:00")):
+        bad = spark.createDataFrame([(bad_v, bad_t)], "v string, t string")
+        with pytest.raises(Exception):
+            bad.select(parse_double(F.col("v")), parse_timestamp(F.col("t"))).collect()
