@@ -97,6 +97,7 @@ def test_classifier_quality_on_2014(spark, sf001):
     assert quality["accuracy"] >= majority - 0.01
     assert scored.count() == examples.where(F.year("ts") == 2014).count()
     assert scored.where((F.col("p_jam") < 0) | (F.col("p_jam") > 1)).count() == 0
+    scored.unpersist()
 
 
 def test_profile_clusters_cover_every_sensor(spark, sf001):
