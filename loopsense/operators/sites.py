@@ -1,9 +1,10 @@
 """Sites: registry sensors grouped by transitive closeness.
 
-Neighbours are found with a grid join: each sensor falls in a cell slightly
-larger than the distance bounds, and is compared only with sensors in its
-own and the eight surrounding cells (an equi-join on the cell, then the
-exact bound test) -- never all pairs.  Components are found by parallel
+Neighbours are found with a grid join: each distinct position falls in a
+cell slightly larger than the distance bounds, and is compared only with
+positions in its own and the eight surrounding cells (an equi-join on the
+cell, then the exact bound test) -- never all pairs of the registry.
+Sensors at one identical position are linked through a representative.  Components are found by parallel
 hooking and pointer jumping: every round points the larger of two linked
 roots at the smaller, then shortcuts every pointer to its root.  The round
 count grows with the logarithm of a component's size, and each round's
@@ -87,7 +88,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 def sensor_site_groups(sensors: DataFrame, max_dlat: float = MAX_DLAT, max_dlon: float = MAX_DLON) -> DataFrame:
     """One row per registry sensor: ``site_id`` (smallest id in its site) and ``site_size``."""
     points = sensors.select("sensor_id", "latitude", "longitude")
-    edges = neighbour_pairs(points, max_dlat, max_dlon)
+    # Sensors sharing one exact position are linked to that position's
+    # smallest id (a star, not all pairs); only distinct positions go
+    # through the neighbour join.
+    positions = points.groupBy("latitude", "longitude").agg(F.min("sensor_id").alias("rep"))
+    members = points.join(positions, ["latitude", "longitude"]).where(F.col("sensor_id") != F.col("rep")).select(
+        F.col("rep").alias("src"), F.col("sensor_id").alias("dst")
+    )
+    reps = positions.select(F.col("rep").alias("sensor_id"), "latitude", "longitude")
+    edges = neighbour_pairs(reps, max_dlat, max_dlon).unionByName(members)
     both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     roots = connected_components(points.select(F.col("sensor_id").alias("id")), _checkpointed(both_ways))
     sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("site_size"))

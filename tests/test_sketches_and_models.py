@@ -118,3 +118,12 @@ def test_site_jam_shares_add_up(spark, sf0001):
     assert totals[0] == registered.count()
     assert totals[1] == registered.where("label = 0").count()
     assert per_site.where("n_sensors > site_size").count() == 0
+
+
+def test_sites_with_many_sensors_at_one_position(spark):
+    # Made-up registry: 30 detectors reported at one position, two chained neighbours, one loner.
+    rows = [(300 + i, 51.5, 7.5) for i in range(30)] + [(10, 51.5015, 7.5), (11, 51.503, 7.502), (12, 40.0, 1.0)]
+    df = spark.createDataFrame(rows, "sensor_id bigint, latitude double, longitude double")
+    got = {r.sensor_id: (r.site_id, r.site_size) for r in sites.sensor_site_groups(df).collect()}
+    assert got[329] == (10, 32) and got[11] == (10, 32) and got[12] == (12, 1)
+    assert got == components_brute(rows)
