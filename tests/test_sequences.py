@@ -8,7 +8,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from loopsense.operators import sequences
 

@@ -1,9 +1,5 @@
 """Approximate statistics within their stated error, sites against brute force, models on real tables."""
 
-import math
-import os
-
-import pytest
 from pyspark.sql import functions as F
 
 from loopsense import jobs
