@@ -90,7 +90,7 @@ def jam_training_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jam_training_padded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The subset lines in the historical 18-slot spacing."""
+    """The subset lines in the 18-slot spacing of older exports."""
     return training.training_lines(
         _readings(spark, data_dir), _limits(spark, data_dir), features=SUBSET_REQUEST, padded=True
     )

@@ -83,7 +83,7 @@ def encode_lines(
     the selected ones.  A null value drops its token and keeps the other
     indices.  With ``padded`` the line has 18 slots -- label, one per
     catalog feature (empty when unselected or null), one final empty slot --
-    joined by single spaces, the historical byte layout.
+    joined by single spaces, the byte layout of older exports.
     """
     chosen = select_features(features)
     df = session.spread_across_cores(df)

@@ -7,7 +7,7 @@ so no task receives its raw rows.  Joins are between per-sensor tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopsense.functions.calendar import elapsed_seconds
@@ -48,14 +48,14 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
 def latest_reading_version(readings: DataFrame) -> DataFrame:
     """For each (sensor_id, ts) the rows with the greatest ``received_at``, each distinct row once.
 
-    Resends are removed first and the newest arrival per (sensor, time) is a
-    partial aggregation, so even a key resent millions of times is combined
-    inside each task; the rows are then matched to it with a join on
-    (sensor_id, ts, received_at).  Arrival order does not matter.
+    Resends are removed first by a partial aggregation, so even a reading
+    copied millions of times is combined inside each task; the window per
+    (sensor_id, ts) then only sees distinct versions (corrections).
+    Arrival order does not matter.
     """
     distinct = readings.where(F.col("ts").isNotNull()).select(*READINGS_COLUMNS).dropDuplicates()
-    newest = distinct.groupBy("sensor_id", "ts").agg(F.max("received_at").alias("received_at"))
-    return distinct.join(newest, ["sensor_id", "ts", "received_at"], "left_semi")
+    newest = F.max("received_at").over(Window.partitionBy("sensor_id", "ts"))
+    return distinct.withColumn("_newest", newest).where(F.col("received_at") == F.col("_newest")).drop("_newest")
 
 
 def merge_current_readings(spark, updates: DataFrame, table: str, version: str) -> str:
