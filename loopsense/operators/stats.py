@@ -20,8 +20,9 @@ from loopsense.session import checked_broadcast
 
 # Jam ratios swept when choosing a threshold: the doubles nearest 0.1 ... 1.0.
 SWEEP_RATIOS = tuple(k / 10 for k in range(1, 11))
-# Relative rank accuracy of approximate quantiles: 1 / QUANTILE_ACCURACY of n.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of approximate quantiles: within n / QUANTILE_ACCURACY, a tenth
+# of the 1% a percentile report needs; the sketch per sensor stays small.
+QUANTILE_ACCURACY = 1_000
 
 
 def _n() -> Column:
