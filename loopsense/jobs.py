@@ -235,104 +235,129 @@ def screen_sensor_type(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- jam statistics ---------------------------------------------------------------
 
 def jam_share_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Examples, jams and jam share per sensor (ratio 0.5, default range)."""
     return stats.jam_share_by_sensor(_examples(spark, data_dir))
 
 
 def jam_share_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jam share for each hour of each ISO weekday: the weekly congestion profile."""
     return stats.jam_share_by_hour_weekday(_examples(spark, data_dir))
 
 
 def jam_share_by_period_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jam share per year, month and part of day: seasonal and daily patterns."""
     return stats.jam_share_by_period_month(_examples(spark, data_dir))
 
 
 def label_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class balance of the training set per year: jam and no-jam counts."""
     return stats.label_counts_by_year(_examples(spark, data_dir))
 
 
 def jam_share_by_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jam share for ratios 0.1 ... 1.0, computed in one pass, to choose the threshold."""
     return stats.jam_share_by_ratio(_examples(spark, data_dir))
 
 
 def jam_share_by_rain_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jam share per whole millimetre of rain (10 mm and more together)."""
     return stats.jam_share_by_rain_bucket(_examples(spark, data_dir))
 
 
 def jam_share_by_temperature_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jam share per five-degree temperature bucket."""
     return stats.jam_share_by_temperature_bucket(_examples(spark, data_dir))
 
 
 def jam_share_by_sensor_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jam share per normalised detector type from the registry."""
     return stats.jam_share_by_sensor_type(_examples(spark, data_dir), _sensors(spark, data_dir))
 
 
 def speed_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per tenth of velocity / maximum velocity, to guide the ratio choice."""
     return stats.speed_ratio_histogram(_examples(spark, data_dir))
 
 
 def top_jam_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 sensors with the highest jam share among those with at least 30 examples."""
     return stats.top_jam_sensors(_examples(spark, data_dir))
 
 
 def limit_exceedance_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of in-range readings faster than their sensor's maximum velocity."""
     return stats.limit_exceedance_by_sensor(_examples(spark, data_dir))
 
 
 def sensor_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and day: readings, velocity range and mean, vehicles."""
     return stats.sensor_daily_profile(_readings(spark, data_dir))
 
 
 def sensor_hourly_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean speed of moving traffic per sensor and hour of day."""
     return stats.sensor_hourly_velocity(_readings(spark, data_dir))
 
 
 def hourly_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network-wide vehicles, reporting sensors and readings per clock hour."""
     return stats.hourly_traffic_volume(_readings(spark, data_dir))
 
 
 def busiest_sensors_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten sensors with the most vehicles in the default range."""
     return stats.busiest_sensors_by_volume(_readings(spark, data_dir))
 
 
 def median_velocity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact lower median velocity per sensor and part of day."""
     return stats.median_velocity_by_period(_readings(spark, data_dir))
 
 
 def approx_velocity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of velocity per sensor (rank error under 0.1%)."""
     return stats.approx_velocity_quantiles(_readings(spark, data_dir))
 
 
 def approx_distinct_sensors_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting sensors per day (HyperLogLog++), exact row counts."""
     return stats.approx_distinct_sensors_per_day(_readings(spark, data_dir))
 
 
 def free_flow_speed_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """85th-percentile moving velocity per sensor, with whether a usable limit exists."""
     return stats.free_flow_speed_estimate(_readings(spark, data_dir), _limits(spark, data_dir))
 
 
 def heavy_reporting_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors sending at least 1% of all readings, with exact counts and shares."""
     return stats.heavy_reporting_sensors(_readings(spark, data_dir))
 
 
 # --- sequences -----------------------------------------------------------------------
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages: consecutive reading times of a sensor more than 24 hours apart."""
     return sequences.reading_gaps(_readings(spark, data_dir))
 
 
 def jam_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of jammed reading times (steps of at most 5 minutes) per sensor."""
     return sequences.jam_episodes(_examples(spark, data_dir))
 
 
 def longest_jam_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's longest jam episode."""
     return sequences.longest_jam_per_sensor(sequences.jam_episodes(_examples(spark, data_dir)))
 
 
 def jam_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, moves between jam and clear from one reading time to the next."""
     return sequences.jam_transition_counts(_examples(spark, data_dir))
 
 
 def rolling_jam_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day rolling jam share per sensor and day with examples."""
     return sequences.rolling_jam_share(_examples(spark, data_dir))
 
 
