@@ -435,9 +435,12 @@ def sensor_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- restartable and incremental exports ----------------------------------------------------
 
 def training_export_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full export written slice by slice into the shared folder, read back once complete."""
+    """Full export written slice by slice (groups of input files) into the shared folder,
+    read back once complete."""
     out = session.new_work_dir(spark, "restartable-export")
-    restartable.restartable_export(spark, _readings(spark, data_dir), _limits(spark, data_dir), out)
+    restartable.restartable_export_by_files(
+        spark, tables.table_path(data_dir, "sensor_readings"), _limits(spark, data_dir), out
+    )
     return restartable.read_completed_export(spark, out)
 
 

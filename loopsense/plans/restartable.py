@@ -1,6 +1,7 @@
 """Long exports that survive interruption, and incremental exports by arrival time.
 
-A restartable export is cut into time slices.  Each slice is written by
+A restartable export is cut into slices -- groups of input files, or
+calendar years of reading time.  Each slice is written by
 its own job into an attempt folder and published by renaming it to
 ``slice=<n>`` -- a single metadata operation, so a slice is either wholly
 visible or not at all.  A restart skips published slices.  ``_COMPLETE``
@@ -77,6 +78,57 @@ def restartable_export(
     return True
 
 
+def input_slices(spark: SparkSession, readings_path: str, files_per_slice: int) -> list[list[str]]:
+    """The readings table's data files, sorted by name and cut into slices of ``files_per_slice``.
+
+    The listing is file metadata only; the same table gives the same slices
+    on every run, which is what lets a restart skip published slices.
+    """
+    files = sorted(spark.read.parquet(readings_path).inputFiles())
+    return [files[i : i + files_per_slice] for i in range(0, len(files), files_per_slice)]
+
+
+def restartable_export_by_files(
+    spark: SparkSession,
+    readings_path: str,
+    limits: DataFrame,
+    out: str,
+    files_per_slice: int = 64,
+    ratio: float = DEFAULT_RATIO,
+    features=FEATURES,
+    start: str = DEFAULT_START,
+    end: str = DEFAULT_END,
+    stop_after: int | None = None,
+) -> bool:
+    """As :func:`restartable_export`, but each slice is a group of the table's data files.
+
+    Every slice reads only its own files, so the whole input is read once
+    in total however the data is ordered.  The table must not change
+    between a stop and the restart.
+    """
+    ratio, chosen, start, end = check_parameters(ratio, features, start, end)
+    out = out.rstrip("/")
+    if session.path_exists(spark, f"{out}/{COMPLETE_MARKER}"):
+        return True
+    schema = spark.read.parquet(readings_path).schema
+    published = 0
+    for n, files in enumerate(input_slices(spark, readings_path, files_per_slice)):
+        target = f"{out}/slice={n}"
+        if session.path_exists(spark, target):
+            continue
+        if stop_after is not None and published >= stop_after:
+            return False
+        readings = spark.read.schema(schema).parquet(*files)
+        attempt = f"{out}/_attempts/slice={n}-{uuid.uuid4().hex}"
+        lines = encode_lines(training_examples(readings, limits, ratio, start, end), chosen)
+        lines.write.mode("errorifexists").text(attempt)
+        if not session.rename(spark, attempt, target) and not session.path_exists(spark, target):
+            raise RuntimeError(f"could not publish {attempt} as {target}")
+        published += 1
+    session.write_marker(spark, f"{out}/{COMPLETE_MARKER}", "complete\n")
+    return True
+
+
 def read_completed_export(spark: SparkSession, out: str) -> DataFrame:
     """Lines of a completed restartable export; fails if the export is not complete."""
     out = out.rstrip("/")

@@ -133,3 +133,15 @@ def test_epoch_millis_ignores_the_session_zone(spark, session_zone):
 def test_epoch_job_reads_berlin_time(spark, sf0001):
     row = jobs.epoch_millis_by_zone(spark, sf0001).where("month(ts) = 7").first()
     assert row.epoch_ms_utc - row.epoch_ms_zone == 2 * 3600 * 1000
+
+
+def test_file_sliced_export_resumes(spark, sf0001, scratch):
+    readings, limits = tables.read_readings(spark, sf0001), tables.read_limits(spark, sf0001)
+    source = f"{scratch}/readings_in_files"
+    readings.repartition(5).write.parquet(source)
+    out = f"{scratch}/by_files"
+    assert restartable.restartable_export_by_files(spark, source, limits, out, files_per_slice=2, stop_after=1) is False
+    assert restartable.restartable_export_by_files(spark, source, limits, out, files_per_slice=2, stop_after=1) is False
+    assert restartable.restartable_export_by_files(spark, source, limits, out, files_per_slice=2) is True
+    got = sorted(r.value for r in restartable.read_completed_export(spark, out).collect())
+    assert got == sorted(r.value for r in training.training_lines(readings, limits).collect())
