@@ -19,3 +19,20 @@ def test_job_matches_reference_sql(spark, name, folder):
     df = getattr(jobs, name)(spark, data_dir)
     columns = df.columns
     assert_same(spark_rows(df, columns), duck_rows(SQL[name], data_dir, columns), f"{name}@{folder}")
+
+
+ZONE_SENSITIVE = ["jam_training_set", "hourly_traffic_volume", "sensor_daily_profile", "jam_episodes",
+                  "rolling_jam_share", "late_arrivals", "epoch_millis_by_zone", "reading_gaps"]
+
+
+@pytest.mark.parametrize("name", ZONE_SENSITIVE)
+def test_results_do_not_depend_on_the_session_zone(spark, name):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(jobs, name)(spark, data_dir)
+        got = spark_rows(df, df.columns)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(got, duck_rows(SQL[name], data_dir, df.columns), f"{name}@America/New_York")
