@@ -109,6 +109,22 @@ def write_screened_lines(screened: DataFrame, out: str, checkpoint: str, availab
     return run(writer, available_now)
 
 
+def feed_training_stream(lines: DataFrame, limits: DataFrame, ratio: float = DEFAULT_RATIO,
+                         features=FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Training lines and quarantined lines from feed lines as they arrive.
+
+    Returns ``(training_lines, quarantine)``, two streams over the same
+    source; each is written by its own query with its own checkpoint.
+    Copied input fields print as their trimmed text, as in the batch export
+    from the feed.
+    """
+    from loopsense.plans.feed_export import feed_readings_to_lines
+    from loopsense.sources.feed import parse_feed_lines
+
+    readings, quarantine = parse_feed_lines(lines, keep_text=True)
+    return feed_readings_to_lines(readings, limits, ratio, features), quarantine
+
+
 # --- stateful: deduplication and windows ---------------------------------------------------
 
 def dedup_stream(readings: DataFrame, delay: str = "1 hour") -> DataFrame:
