@@ -24,7 +24,8 @@ from loopsense.functions.catalog import FEATURES
 from loopsense.operators.export import encode_lines
 from loopsense.operators.labeling import DEFAULT_END, DEFAULT_RATIO, DEFAULT_START
 from loopsense.plans.training import check_parameters, label_pairs, training_examples
-from loopsense.sources.feed import screen_malformed_lines
+from loopsense.plans.feed_export import feed_readings_to_lines
+from loopsense.sources.feed import parse_feed_lines, screen_malformed_lines
 from loopsense.sources.tables import READINGS_COLUMNS
 
 READINGS_SCHEMA = T.StructType(
@@ -118,9 +119,6 @@ def feed_training_stream(lines: DataFrame, limits: DataFrame, ratio: float = DEF
     Copied input fields print as their trimmed text, as in the batch export
     from the feed.
     """
-    from loopsense.plans.feed_export import feed_readings_to_lines
-    from loopsense.sources.feed import parse_feed_lines
-
     readings, quarantine = parse_feed_lines(lines, keep_text=True)
     return feed_readings_to_lines(readings, limits, ratio, features), quarantine
 
