@@ -143,3 +143,40 @@ def test_csv_export_matches_python_reading(spark, folder):
 
     got = sorted(r.value for r in jobs.jam_training_set_from_csv(spark, os.path.join(data_root(), folder)).collect())
     assert got == python_lines(folder)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_and_file_summaries_match_python(spark, folder):
+    from loopsense import jobs
+
+    data_dir = os.path.join(data_root(), folder)
+    summary, files = {}, {}
+    for r in pq.read_table(os.path.join(data_dir, "reading_lines.parquet")).to_pylist():
+        line = clean(r["line"])
+        f = files.setdefault(r["file_name"], [0, 0, 0, 0])
+        f[0] += 1
+        if line == "" or line == HEADER:
+            f[1] += 1
+            continue
+        why = reason(line)
+        f[2 if why is None else 3] += 1
+        if why:
+            n, first = summary.get((r["file_name"], why), (0, r["line_no"]))
+            summary[(r["file_name"], why)] = (n + 1, min(first, r["line_no"]))
+    got = {(r.file_name, r.reason): (r.n_lines, r.first_line_no) for r in jobs.quarantine_summary(spark, data_dir).collect()}
+    assert got == summary
+    got_files = {r.file_name: [r.n_lines, r.n_skipped, r.n_good, r.n_quarantined] for r in jobs.feed_file_quality(spark, data_dir).collect()}
+    assert got_files == files
+
+
+def test_preview_is_a_sub_multiset_of_the_join(spark):
+    from collections import Counter
+
+    from loopsense import jobs
+
+    data_dir = os.path.join(data_root(), "odd")
+    preview = Counter(repr(tuple(r)) for r in jobs.preview_joined_readings(spark, data_dir).collect())
+    joined = Counter(repr(tuple(r)) for r in jobs.attach_limits(spark, data_dir)
+                     .select("sensor_id", "ts", "velocity", "max_velocity").collect())
+    assert sum(preview.values()) == 200
+    assert all(joined[k] >= n for k, n in preview.items())
