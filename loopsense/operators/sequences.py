@@ -52,18 +52,6 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: str, carry: Sequenc
     return joined.select(*out, *[F.col("_p")[c].alias(f"prev_{c}") for c in cols])
 
 
-def with_running_max(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
-    """Add ``out``: the largest non-null ``value`` over this and all earlier rows of the key."""
-    bucketed = _with_bucket(df, order)
-    w_in = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    within = bucketed.withColumn("_in", F.max(value).over(w_in))
-    summary = bucketed.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bmax"))
-    w_b = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn("_carry", F.max("_bmax").over(w_b)).select(*keys, BUCKET, "_carry")
-    joined = within.join(carried, [*keys, BUCKET])
-    return joined.select(*df.columns, F.coalesce("_in", "_carry").alias(out))
-
-
 def reading_gaps(readings: DataFrame, min_gap_hours: float = 24.0) -> DataFrame:
     """Consecutive distinct reading times of a sensor more than ``min_gap_hours`` apart.
 

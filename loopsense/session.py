@@ -104,10 +104,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, jpath = hadoop_fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())

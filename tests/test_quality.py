@@ -129,3 +129,9 @@ def test_current_readings_table_merges_corrections(spark, scratch):
 
     got = sorted((r.sensor_id, r.velocity) for r in snapshots.read_current(spark, table).collect())
     assert got == [(5, 20.0), (6, 15.0)]
+
+
+def test_deduplicated_readings_written_as_a_table(spark, scratch):
+    row = (5, "2012-01-01 10:00:00", 1, 10.0, 0.0, 0.0, 1.0, 1.0, 1.0, "2012-01-01 10:00:05")
+    quality.write_readings_table(quality.dedup_readings(readings_df(spark, [row, row])), f"{scratch}/dedup")
+    assert spark.read.parquet(f"{scratch}/dedup").count() == 1

@@ -226,3 +226,14 @@ def test_month_partitions_hold_their_own_lines(spark, scratch, golden):
     for r in back:
         tokens = r.value.split(" ")
         assert f"3:{r.year}" in tokens and f"4:{r.month}" in tokens
+
+
+def test_blueprint_entry_points(golden):
+    from loopsense.operators.export import encode_libsvm
+
+    readings, limits = golden
+    assert lines(training.build_training_set(readings, limits)) == GOLDEN_ALL
+    assert lines(encode_libsvm(training.training_examples(readings, limits), ["velocity", "hour", "sensor_id"])) == GOLDEN_SUBSET
+    with pytest.raises(training.MissingLimitError):
+        training.build_training_set(readings_df(readings.sparkSession, GOLDEN_READINGS + [
+            (999, "2012-01-01 00:00:00", 1, 10.0, 0.0, 0.0, 1.0, 1.0, 1.0)]), limits, strict=True)
