@@ -420,9 +420,10 @@ def sensor_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jam_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Jam classifier trained on 2009-2013 and scored on 2014; the model is saved to the shared folder."""
+    """Jam classifier trained on 2009-2013 and scored on 2014; the model and its
+    2014 AUC and accuracy are saved to the shared folder."""
     examples = export.feature_frame(_examples(spark, data_dir), keep=("ts",))
-    scored, _ = models.jam_classifier(examples, model_path=session.new_work_dir(spark, "jam-classifier-model"))
+    scored, _ = models.train_and_report(examples, session.new_work_dir(spark, "jam-classifier-model"))
     return scored
 
 

@@ -123,3 +123,14 @@ def test_sites_with_many_sensors_at_one_position(spark):
     got = {r.sensor_id: (r.site_id, r.site_size) for r in sites.sensor_site_groups(df).collect()}
     assert got[329] == (10, 32) and got[11] == (10, 32) and got[12] == (12, 1)
     assert got == components_brute(rows)
+
+
+def test_classifier_report_is_written(spark, sf0001, scratch):
+    import json
+
+    from loopsense import session
+
+    examples = jobs.export.feature_frame(jobs._examples(spark, sf0001), keep=("ts",))
+    _, metrics = models.train_and_report(examples, f"{scratch}/model")
+    written = json.loads(session.read_marker(spark, f"{scratch}/model.metrics.json"))
+    assert written == metrics and 0 <= written["auc"] <= 1 and 0 <= written["accuracy"] <= 1
