@@ -6,21 +6,54 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension table (in rows) that is shipped whole to every executor.
-# A per-sensor table at any realistic network size stays far below this.
+# Largest dimension table shipped whole to every executor: a row bound and a
+# bound on rows times the schema's estimated row width.  A per-sensor table
+# at any realistic network size stays far below both.
 BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``small`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Counting a dimension table is one cheap job; above the bound the join
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+# Assumed sizes of variable-length values when estimating a row's width.
+_STRING_BYTES = 32
+_COLLECTION_ITEMS = 16
+
+
+def row_width(data_type: T.DataType) -> int:
+    """A generous estimate of one value's size in bytes, from its type."""
+    if isinstance(data_type, T.StructType):
+        return sum(row_width(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return _COLLECTION_ITEMS * row_width(data_type.elementType)
+    if isinstance(data_type, T.MapType):
+        return _COLLECTION_ITEMS * (row_width(data_type.keyType) + row_width(data_type.valueType))
+    if isinstance(data_type, (T.StringType, T.BinaryType)):
+        return _STRING_BYTES
+    if isinstance(data_type, T.DecimalType):
+        return 16
+    if isinstance(data_type, (T.BooleanType, T.ByteType)):
+        return 1
+    if isinstance(data_type, (T.ShortType,)):
+        return 2
+    if isinstance(data_type, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    return 8
+
+
+def checked_broadcast(
+    small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``small`` for broadcast only when its row count, and its row count
+    times the estimated row width, are within the bounds.
+
+    Counting a dimension table is one cheap job; above the bounds the join
     falls back to a shuffle join, where adaptive execution splits skewed keys.
     """
     if small.isStreaming:
         return small
-    return F.broadcast(small) if small.count() <= max_rows else small
+    rows = small.count()
+    fits = rows <= max_rows and rows * row_width(small.schema) <= max_bytes
+    return F.broadcast(small) if fits else small
 
 
 def spread_across_cores(df: DataFrame) -> DataFrame:

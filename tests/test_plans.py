@@ -38,3 +38,16 @@ def test_no_python_evaluation_in_plans(spark, sf0001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
+
+
+def test_broadcast_bound_counts_rows_and_width(spark):
+    from pyspark.sql import functions as F
+
+    from loopsense import session
+
+    small = spark.range(10).select(F.col("id").alias("k"))
+    wide = spark.range(10).select(F.col("id").alias("k"), F.array(*[F.lit("x" * 10)] * 5).alias("a"))
+    assert session.row_width(wide.schema) == 8 + 16 * 32
+    assert "broadcast" in session.checked_broadcast(small)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in session.checked_broadcast(wide, max_bytes=1000)._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in session.checked_broadcast(small, max_rows=5)._jdf.queryExecution().logical().toString().lower()
