@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopsense.llm import token_blocks
+from loopsense.llm import decontamination, near_duplicates, token_blocks
 from loopsense.llm.work import WorkFolder
 
 
@@ -25,3 +25,13 @@ def token_block_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{WorkFolder(spark, 'token-blocks').path}/documents"
     token_blocks.write_token_blocks(_table(spark, data_dir, "documents"), folder, word_tokenizer())
     return token_blocks.read_token_blocks(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find all benchmark windows of ten words in all documents."""
+    return decontamination.benchmark_hits(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
