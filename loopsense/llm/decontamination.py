@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopsense.llm.words import ALPHANUMERIC_FOLDED, Words, mix, ragged, scan, slices
+from loopsense.llm.words import ALPHANUMERIC_FOLDED, KeySet, Words, mix, ragged, scan, slices
 from loopsense.llm.work import WorkFolder
 from loopsense.session import checked_broadcast
 
@@ -36,7 +36,6 @@ SHINGLE = 3
 # An index takes about 150 bytes a benchmark word.
 MAX_PASS_WORDS = 500_000
 
-_FLAG_BITS = 20
 _FOUND_SCHEMA = "doc_id long, text_hash long, n_words long, spans array<struct<first:long,last:long>>, item_ids array<long>"
 
 
@@ -49,28 +48,6 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-class _Lookup:
-    """Where each of a few keys sits in a long array: a bit table sorts out most of it first."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.unique(keys)
-        self._flags = np.zeros(1 << _FLAG_BITS, dtype=bool)
-        self._flags[self._short(self.keys)] = True
-
-    @staticmethod
-    def _short(values: np.ndarray) -> np.ndarray:
-        return (values >> np.uint64(64 - _FLAG_BITS)).astype(np.int64)
-
-    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``values`` that hold a key, and the keys' numbers."""
-        if not len(self.keys):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at = np.flatnonzero(self._flags[self._short(values)])
-        number = np.minimum(np.searchsorted(self.keys, values[at]), len(self.keys) - 1)
-        same = self.keys[number] == values[at]
-        return at[same], number[same]
-
-
 @dataclass
 class _Windows:
     """Distinct windows of a set of items: their words, lengths and the items that hold each."""
@@ -112,7 +89,7 @@ def _window_shingles(windows: _Windows) -> dict[int, np.ndarray]:
 class _Prefixes:
     """For one shingle size: the joined keys, and for each key the windows it stands for and its place in them."""
 
-    lookup: _Lookup
+    lookup: KeySet
     first: np.ndarray
     count: np.ndarray
     window: np.ndarray
@@ -128,7 +105,7 @@ def _corpus_counts(docs: DataFrame, keys: dict[int, np.ndarray]) -> dict[tuple[i
     shared = docs.sparkSession.sparkContext.broadcast({size: np.unique(table[table != 0]) for size, table in keys.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookups = {size: _Lookup(k) for size, k in shared.value.items()}
+        lookups = {size: KeySet(k) for size, k in shared.value.items()}
         counts = {size: np.zeros(len(k), dtype=np.int64) for size, k in shared.value.items()}
         for batch in batches:
             for part in slices(batch, "text"):
@@ -158,7 +135,7 @@ def _prefixes(windows: _Windows, tables: dict[int, np.ndarray], counts: dict[tup
         offset = np.argmin(often, axis=1)
         key = table[np.arange(len(table)), offset]
         order = np.argsort(key, kind="stable")
-        lookup = _Lookup(key)
+        lookup = KeySet(key)
         first = np.searchsorted(key[order], lookup.keys)
         count = np.searchsorted(key[order], lookup.keys, side="right") - first
         out[size] = _Prefixes(lookup, first, count, number[order], offset[order])

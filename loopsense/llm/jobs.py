@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopsense.llm import decontamination, near_duplicates, token_blocks
+from loopsense.llm import decontamination, near_duplicates, quality, token_blocks, token_counts, toxicity
 from loopsense.llm.work import WorkFolder
 
 
@@ -35,3 +35,32 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share three quarters of their five-word shingles."""
     return near_duplicates.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def _held_out(folds: int, fold: int):
+    """Rows whose labels a model never sees."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that learned from two thirds of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(3, 1)
+    model = toxicity.fit(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality with a model that learned from four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _held_out(5, 0)
+    model = quality.fit(docs, _table(spark, data_dir, "labels").where(~held_out))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= quality.THRESHOLD).cast("int").alias("predicted"))
+
+
+def token_counts_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document, for budgets before any text is tokenised."""
+    pieces = token_counts.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return token_counts.count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), pieces)

@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loopsense.llm import range_coder
-from loopsense.llm.words import LETTERS_APART, HashIndex, ragged, scan, slices
+from loopsense.llm.words import LETTERS_APART, WordMemo, ragged, scan, slices
 from loopsense.llm.work import WorkFolder
 
 BLOCK_TOKENS = 1 << 18
@@ -69,44 +69,24 @@ class _PieceTokens:
     def __init__(self, spec: str):
         self._tokenizer = _tokenizer(spec)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._index = HashIndex()
+        self._memo = WordMemo(self._learn, self._reset)
         self._reset()
 
     def _reset(self) -> None:
-        self._index.clear()
-        self._ids, self._used = np.empty(1 << 16, dtype=np.uint32), 0
-        self._starts = np.zeros(self._index.capacity, dtype=np.int64)
-        self._lengths = np.zeros(self._index.capacity, dtype=np.int64)
-
-    def _learn(self, pieces: list[str], keys: np.ndarray) -> None:
-        at = self._index.size
-        self._index.add(keys)
-        found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        self._ids = np.zeros(0, dtype=np.uint32)
+        self._starts = self._lengths = np.zeros(0, dtype=np.int64)
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        found = [e.ids for e in self._tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths.sum()))
-        while self._used + len(flat) > len(self._ids):
-            self._ids = np.concatenate([self._ids, np.empty_like(self._ids)])
-        self._ids[self._used : self._used + len(flat)] = flat
-        self._starts[at : at + len(found)] = self._used + np.cumsum(lengths) - lengths
-        self._lengths[at : at + len(found)] = lengths
-        self._used += len(flat)
+        self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
+        self._lengths = np.concatenate([self._lengths, lengths])
+        self._ids = np.concatenate([self._ids, np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths.sum()))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and how many belong to each text."""
         words = scan(texts, LETTERS_APART)
-        numbers = self._index.find(words.hashes)
-        new, first = np.unique(words.hashes[numbers < 0], return_index=True)
-        if len(new):
-            if not self._index.has_room(len(new)):
-                self._reset()
-                new, first = np.unique(words.hashes, return_index=True)
-                where = first
-                if len(new) > self._index.capacity:
-                    raise ValueError("a text holds more distinct pieces than the index has room for")
-            else:
-                where = np.flatnonzero(numbers < 0)[first]
-            self._learn([words.text(i).decode() for i in where], new)
-            numbers = self._index.find(words.hashes)
+        numbers = self._memo.numbers(words)
         lengths = self._lengths[numbers]
         ids = self._ids[ragged(self._starts[numbers], lengths)]
         ends = np.concatenate([[0], np.cumsum(lengths)])[words.row_bounds]

@@ -9,6 +9,7 @@ batch itself is a few bytes per text byte.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 _SPAN = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _MODULUS = 1 << 64
+_FLAG_BITS = 20
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -155,16 +157,19 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class HashIndex:
     """Numbers distinct 64-bit keys from 0 in the order they come; lookups are vectorised.
 
-    Holds at most ``capacity`` keys; callers ask ``has_room`` and start over
-    with ``clear`` when it is full, so memory stays bounded.
+    Holds at most ``capacity`` keys (a power of 2); callers ask ``has_room``
+    and start over with ``clear`` when it is full, so memory stays bounded.
     """
 
     def __init__(self, capacity: int = 1 << 20):
         self.capacity = capacity
-        self._mask = np.uint64(2 * capacity - 1)
         self.clear()
 
-    def clear(self) -> None:
+    def clear(self, needed: int = 0) -> None:
+        """Forget all keys; one text with more distinct words than fit gets the room it ``needed``."""
+        while self.capacity < needed:
+            self.capacity *= 2
+        self._mask = np.uint64(2 * self.capacity - 1)
         self.size = 0
         self._keys = np.zeros(2 * self.capacity, dtype=np.uint64)
         self._numbers = np.full(2 * self.capacity, -1, dtype=np.int32)
@@ -207,3 +212,64 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + max_bytes, side="right")) - 1)
         yield batch.slice(first, min(last, batch.num_rows) - first)
         first = last
+
+
+class WordMemo:
+    """Numbers distinct words from 0 and hands each one's text on once.
+
+    ``learn`` gets the new words in the order of their numbers; ``forget`` is
+    called when the memo is full, before numbering starts over.
+    """
+
+    def __init__(self, learn: Callable[[list[bytes]], None], forget: Callable[[], None], capacity: int = 1 << 20):
+        self._index, self._learn, self._forget = HashIndex(capacity), learn, forget
+
+    def numbers(self, words: Words) -> np.ndarray:
+        found = self._index.find(words.hashes)
+        missing = np.flatnonzero(found < 0)
+        if not len(missing):
+            return found
+        keys, first = np.unique(words.hashes[missing], return_index=True)
+        if not self._index.has_room(len(keys)):
+            missing = np.arange(len(words.hashes))
+            keys, first = np.unique(words.hashes, return_index=True)
+            self._index.clear(len(keys))
+            self._forget()
+        self._index.add(keys)
+        self._learn([words.text(i) for i in missing[first]])
+        return self._index.find(words.hashes)
+
+
+class KeySet:
+    """Where each of a few keys sits in a long array: a bit table sorts out most of it first."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        self._flags = np.zeros(1 << _FLAG_BITS, dtype=bool)
+        self._flags[self._short(self.keys)] = True
+
+    @staticmethod
+    def _short(values: np.ndarray) -> np.ndarray:
+        return (values >> np.uint64(64 - _FLAG_BITS)).astype(np.int64)
+
+    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in ``values`` that hold a key, and the keys' numbers."""
+        if not len(self.keys):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at = np.flatnonzero(self._flags[self._short(values)])
+        number = np.minimum(np.searchsorted(self.keys, values[at]), len(self.keys) - 1)
+        same = self.keys[number] == values[at]
+        return at[same], number[same]
+
+
+def prefix_hashes(words: Words, alphabet: Alphabet, lengths: tuple[int, ...]) -> list[np.ndarray]:
+    """For each length, a hash of every word's first bytes; 0 for words that are no longer than that."""
+    size = words.ends - words.starts
+    total = np.zeros(len(size), dtype=np.uint64)
+    out = []
+    for k in range(max(lengths)):
+        at = np.minimum(words.starts + k, len(words.data) - 1)
+        total = total + alphabet.value[words.data[at]] * _POW[k]
+        if k + 1 in lengths:
+            out.append(np.where(size > k + 1, mix(total + np.uint64(k + 1)), np.uint64(0)))
+    return out

@@ -7,10 +7,16 @@ executor costs a re-read instead of a recomputation, and lineage stays short.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from loopsense import session
 
 
+def with_fields(schema: T.StructType, **added: str) -> T.StructType:
+    """A new schema with more fields behind those of ``schema``."""
+    return T.StructType([*schema.fields, *(T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in added.items())])
+
+
 class WorkFolder:
     """A new folder for one run; tables it wrote can be dropped once used up."""
 
