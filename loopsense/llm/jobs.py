@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopsense.llm import decontamination, near_duplicates, quality, token_blocks, token_counts, toxicity
+from loopsense.llm import decontamination, mixing, near_duplicates, near_vectors, quality, token_blocks, token_counts, toxicity
 from loopsense.llm.work import WorkFolder
 
 
@@ -64,3 +64,13 @@ def token_counts_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and unigram tokens of every document, for budgets before any text is tokenised."""
     pieces = token_counts.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return token_counts.count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), pieces)
+
+
+def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place all documents in a mix where large sources weigh less than their size."""
+    return mixing.schedule_documents(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings of one label whose cosine is 0.93 or more."""
+    return near_vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
