@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopsense.llm import decontamination, mixing, near_duplicates, near_vectors, quality, token_blocks, token_counts, toxicity
+from loopsense.llm import decontamination, mixing, near_duplicates, near_vectors, quality, surrogates, token_blocks, token_counts, toxicity
 from loopsense.llm.work import WorkFolder
 
 
@@ -74,3 +74,8 @@ def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all embeddings of one label whose cosine is 0.93 or more."""
     return near_vectors.near_duplicate_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in all documents; a real run passes a secret key of its own."""
+    return surrogates.replace_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key="documents")
