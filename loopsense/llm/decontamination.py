@@ -210,19 +210,19 @@ def _search(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
 
 
 def _merged_spans(spans):
-    """Overlapping or touching ranges joined, in order."""
-    joined = F.aggregate(
-        F.array_sort(spans),
-        F.expr("cast(array() as array<struct<first:bigint,last:bigint>>)"),
-        lambda done, x: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1)["last"] >= x["first"]),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(F.struct(F.element_at(done, -1)["first"].alias("first"), F.greatest(F.element_at(done, -1)["last"], x["last"]).alias("last"))),
-            ),
-        ).otherwise(F.concat(done, F.array(x))),
+    """Overlapping or touching ranges joined: a range begins where no earlier one reaches, and lasts to the next such place."""
+    ordered = F.array_sort(spans)
+    reach = lambda i: F.array_max(F.transform(F.slice(ordered, 1, i), lambda s: s["last"]))
+    begins = F.filter(ordered, lambda s, i: (i == 0) | (reach(i) < s["first"]))
+    return F.transform(
+        begins,
+        lambda s, i: F.named_struct(
+            F.lit("first"),
+            s["first"],
+            F.lit("last"),
+            F.array_max(F.transform(F.filter(ordered, lambda x: F.coalesce(x["first"] < F.get(begins, i + 1)["first"], F.lit(True))), lambda x: x["last"])),
+        ),
     )
-    return F.when(F.size(spans) > 0, joined).otherwise(spans)
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_pass_words: int = MAX_PASS_WORDS) -> DataFrame:

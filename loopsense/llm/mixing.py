@@ -8,8 +8,9 @@ by slot ceil((j + 1) C / c); each slot takes the released block that is due
 first.  So at any slot every source is less than one block away from its
 share, and at the end of a round exactly on it.
 
-A source that runs out leaves its slots to the others, whose shares keep
-their proportions; every document gets one place.  Rounds differ only where a
+In the round where a source runs out, its last blocks are spread over the
+whole round; afterwards the others share its slots in proportion.  Every
+document gets one place.  Rounds differ only where a
 source runs out, so the schedule is worked out once for each such change, in
 a table bounded by the number of sources, and looked up by all documents.
 
@@ -94,7 +95,7 @@ def _schedule(sources: DataFrame) -> DataFrame:
     return placed.select("from_round", "before", "slots", "slot", "source", turn.alias("turn"))
 
 
-def schedule_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_docs: int = BLOCK_DOCS) -> DataFrame:
+def schedule_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_docs: int = BLOCK_DOCS, round_blocks: int = ROUND_BLOCKS) -> DataFrame:
     """``doc_id``, ``source``, ``slot`` (its block's place in the mix) and ``position`` (ascending in the mix, with gaps behind short blocks)."""
     spark, work = docs.sparkSession, WorkFolder(docs.sparkSession, "mix")
     numbered = _numbered(docs, work)
@@ -108,7 +109,7 @@ def schedule_documents(docs: DataFrame, weights: Mapping[str | None, float] | No
         sizes = sizes.withColumn("weight", F.when(bad, F.raise_error(F.concat(F.lit("no positive weight for source "), F.coalesce("source", F.lit("null"))))).otherwise(F.col("weight")))
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
     sources = work.store(
-        sizes.select("source", F.greatest(F.lit(1), F.round(share * ROUND_BLOCKS)).cast("long").alias("quota"), F.ceil(F.col("n") / block_docs).cast("long").alias("blocks")), "sources"
+        sizes.select("source", F.greatest(F.lit(1), F.round(share * round_blocks)).cast("long").alias("quota"), F.ceil(F.col("n") / block_docs).cast("long").alias("blocks")), "sources"
     )
     schedule = work.store(_schedule(sources), "schedule")
     starts = sorted(r["from_round"] for r in schedule.select("from_round").distinct().collect())  # twice the number of sources at most

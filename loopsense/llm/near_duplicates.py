@@ -9,7 +9,7 @@ similarity of ``MIN_SIMILARITY`` or more; a group is everything reachable by lin
 2. Classes that agree in a band are candidates.  In each band only a few
    leaders are compared with the others, and only across groups that are not
    yet one; confirmed links merge groups, leaders leave their bands, and the
-   number of leaders doubles each round until no band holds two groups with
+   share of leaders grows each round until no band holds two groups with
    an uncompared pair.  So a band of near copies costs about one comparison
    for each copy, while no link between two groups is lost.
 3. A candidate pair's signatures are compared batch by batch.  It is dropped
@@ -44,7 +44,9 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 BANDS, ROWS = 40, 5
 BATCH = 20
-MISS_PROBABILITY = 1e-6
+MISS_PROBABILITY = 1e-4
+# How much the share of leaders in a band grows from round to round.
+LEADER_GROWTH = 4
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -76,17 +78,18 @@ def _sketches(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"))
+                signatures = [signature(s) for s in sets]
                 digest = [(int(np.bitwise_xor.reduce(mix(s))), int(np.add.reduce(mix(s + np.uint64(1))))) if len(s) else (0, 0) for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                         pa.array(np.array([d for d, _ in digest], np.uint64).view(np.int64)), pa.array(np.array([d for _, d in digest], np.uint64).view(np.int64)),
-                        pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                        pa.array([x.tobytes() for x in signatures], pa.binary()), pa.array([x.astype(np.uint8).tobytes() for x in signatures], pa.binary()),
                     ],
-                    ["doc_id", "n_shingles", "digest_a", "digest_b", "signature"],
+                    ["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "short"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest_a long, digest_b long, signature binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest_a long, digest_b long, signature binary, short binary")
 
 
 @cache
@@ -109,13 +112,16 @@ def least_matches(similarity: float, miss: float) -> dict[int, int]:
 
 
 def _prune(pairs: DataFrame) -> DataFrame:
-    """Drop pairs whose signatures (``sig_a``, ``sig_b``) make the similarity all but impossible."""
+    """Drop pairs whose signatures make the similarity all but impossible.
+
+    ``sig_a`` and ``sig_b`` hold one byte of each minimum: enough to tell most unequal ones, and never to miss equal ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         needed = least_matches(MIN_SIMILARITY, MISS_PROBABILITY)
         width = BANDS * ROWS
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint32).reshape(-1, width) for c in ("sig_a", "sig_b"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, width) for c in ("sig_a", "sig_b"))
             left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
             for done in range(0, width, BATCH):
                 matches[left] += (a[left, done : done + BATCH] == b[left, done : done + BATCH]).sum(axis=1)
@@ -153,63 +159,62 @@ def _confirm(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "set_a", "set_b").mapInArrow(run, "src long, dst long")
 
 
-def _with_groups(bands: DataFrame, links: DataFrame | None) -> DataFrame:
-    """``bands`` with each id's current group."""
-    if links is None:
-        return bands.withColumn("group", F.col("id"))
-    groups = connected_components(links).withColumnRenamed("root", "group")
-    return bands.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-
-
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id of the group) and ``kept`` (it is that document)."""
-    work = WorkFolder(docs.sparkSession, "near-duplicates")
+    spark = docs.sparkSession
+    work = WorkFolder(spark, "near-duplicates")
     sketches = work.store(_sketches(docs), "sketches")
     keys = ["digest_a", "digest_b", "n_shingles"]
     classes = work.store(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(keys).agg(F.min("doc_id").alias("id")), "classes")
     # One row for each class; a repeated id appears once, whichever of its texts comes first.
     leads = work.store(
         sketches.join(classes, [*[sketches[k] == classes[k] for k in keys], sketches["doc_id"] == classes["id"]], "left_semi")
-        .select(F.col("doc_id").alias("id"), "signature", "n_shingles").dropDuplicates(["id", "n_shingles"]),
+        .select(F.col("doc_id").alias("id"), "signature", "short", "n_shingles").dropDuplicates(["id", "n_shingles"]),
         "leads",
     )
     width = 4 * ROWS
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring("signature", k * width + 1, F.lit(width))))
-    banded = leads.select("id", F.explode(band).alias("band"))
+    banded = leads.select("id", F.col("n_shingles").alias("n"), F.explode(band).alias("band"))
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
     bands = work.store(banded.join(shared, "band"), "bands")
 
-    links, sets, number = None, None, 0
+    links = work.store(spark.createDataFrame([], "src long, dst long"), "links")
+    groups = spark.createDataFrame([], "id long, root long")
+    sets = work.store(spark.createDataFrame([], "id long, shingles binary"), "sets")
+    compared = work.store(spark.createDataFrame([], "a long, b long"), "compared")
+    number = 0
     while True:
-        grouped = _with_groups(bands, links)
-        open_bands = grouped.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-        members = work.store(grouped.join(open_bands.select("band", "size", "low"), "band"), f"members-{number}")
+        grouped = bands.join(groups, "id", "left").select("id", "n", "band", F.coalesce("root", "id").alias("group"))
+        still_open = grouped.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
+        members = work.store(grouped.join(still_open.select("band", "size", "low"), "band"), f"members-{number}")
         if members.isEmpty():
             break
-        leader = (F.col("id") == F.col("low")) | (F.pmod(F.xxhash64("id", F.lit(number)), F.col("size")) < 2**number - 1)
-        leaders = members.where(leader).select("band", F.col("id").alias("a"), F.col("group").alias("group_a"))
-        pairs = members.join(leaders, "band").where((F.col("group") != F.col("group_a")) & (F.col("id") != F.col("a")))
-        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-        side = leads.select("id", "signature")
-        pairs = pairs.join(side.select(F.col("id").alias("a"), F.col("signature").alias("sig_a")), "a").join(side.select(F.col("id").alias("b"), F.col("signature").alias("sig_b")), "b")
-        likely = work.store(_prune(pairs), f"likely-{number}")
-        ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        ids = ids if sets is None else ids.join(sets, "id", "left_anti")
-        ids = work.store(ids, f"ids-{number}")
-        texts = docs.select(F.col("doc_id").cast("long"), "text").join(checked_broadcast(ids.withColumnRenamed("id", "doc_id")), "doc_id", "left_semi")
-        more = work.store(_full_sets(texts).dropDuplicates(["id"]), f"sets-{number}")
-        sets = more if sets is None else sets.unionByName(more)
-        found = likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a").join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
-        found = work.store(_confirm(found), f"links-{number}")
-        links = found if links is None else links.unionByName(found)
-        bands = members.where(~leader).select("id", "band")
+        # The order of leaders is the same in all bands, so documents that share many bands are compared once.
+        rank = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("size")
+        leader = (F.col("id") == F.col("low")) | (rank < (LEADER_GROWTH**number - 1) * (1 << 30))
+        leaders = members.where(leader).select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"))
+        like_sized = F.least("n", "n_a") >= MIN_SIMILARITY * F.greatest("n", "n_a")
+        pairs = members.join(leaders, "band").where((F.col("group") != F.col("group_a")) & like_sized)
+        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
+        pairs = work.store(pairs, f"pairs-{number}")
+        compared = compared.unionByName(pairs)
+        side = leads.select("id", "short")
+        signed = pairs.join(side.toDF("a", "sig_a"), "a").join(side.toDF("b", "sig_b"), "b")
+        likely = work.store(_prune(signed), f"likely-{number}")
+        ids = work.store(likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct().join(sets, F.col("doc_id") == F.col("id"), "left_anti"), f"ids-{number}")
+        if not ids.isEmpty():
+            texts = docs.select(F.col("doc_id").cast("long"), "text").join(checked_broadcast(ids), "doc_id", "left_semi")
+            sets = sets.unionByName(work.store(_full_sets(texts).dropDuplicates(["id"]), f"sets-{number}"))
+        found = work.store(_confirm(likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")), f"links-{number}")
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            groups = connected_components(links)
+        bands = members.where(~leader).select("id", "n", "band")
         number += 1
 
-    lead = classes
-    if links is not None:
-        lead = classes.join(connected_components(links), "id", "left").withColumn("id", F.coalesce("root", "id")).drop("root")
+    lead = classes.join(groups, "id", "left").withColumn("id", F.coalesce("root", "id")).drop("root")
     group = F.coalesce(F.col("id"), F.col("doc_id"))
-    return sketches.drop("signature").join(lead, keys, "left").select(
+    return sketches.drop("signature", "short").join(lead, keys, "left").select(
         "doc_id", "n_shingles", group.alias("component_id"), F.coalesce(group == F.col("doc_id"), F.lit(True)).alias("kept")
     )
 

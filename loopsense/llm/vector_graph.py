@@ -18,8 +18,10 @@ from loopsense.llm.words import ragged
 CLUSTER = 256
 OVERLAP = 2
 CANDIDATES = 32
+# Members drawn at random, beside the nearest, for edges that lead out of a tight group.
+DRAWN = 16
 # A kept neighbour shields what is this many times nearer to it than to the vector itself.
-SHIELD = 1.0
+SHIELD = 1.2
 BEAM = 12
 # How far below the range a search still goes on, in cosine.
 SLACK = 0.06
@@ -44,11 +46,13 @@ def _pruned_edges(vectors: np.ndarray, members: np.ndarray) -> np.ndarray:
     if width <= 0:
         return np.zeros((0, 2), np.int64)
     near = np.argpartition(-cosine, width - 1, axis=1)[:, :width]
+    drawn = np.random.default_rng(len(members)).integers(len(members), size=(len(members), DRAWN))
+    near = np.concatenate([near, drawn], axis=1)  # a member drawn twice shields itself
     near = np.take_along_axis(near, np.argsort(-np.take_along_axis(cosine, near, axis=1), axis=1), axis=1)
     far = 1 - np.take_along_axis(cosine, near, axis=1)
     between = 1 - cosine[near[:, :, None], near[:, None, :]]
     kept = np.zeros_like(near, dtype=bool)
-    for k in range(width):
+    for k in range(near.shape[1]):
         kept[:, k] = ~(kept[:, :k] & (SHIELD * between[:, :k, k] <= far[:, k : k + 1])).any(axis=1)
     at, k = np.nonzero(kept)
     return np.stack([members[at], members[near[at, k]]], axis=1)
