@@ -6,11 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal numbers: optional sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Whole numbers: optional sign and digits; leading zeros are fine.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Reading times as the feed writes them: two-digit fields, a space, 1-9 fraction digits.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 # Range bounds as callers type them: a T or a space between date and time.
 BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -38,14 +38,16 @@ def double_text(c: Column) -> Column:
 
     Spark's cast already prints the shortest round-trip digits
     (``52.52``, ``30.0``, ``NaN``) but switches to ``1.0E-4`` style outside
-    ``[1e-3, 1e7)``; those are re-printed through an exact decimal and
-    trailing zeros are trimmed to one fraction digit.
+    ``[1e-3, 1e7)``; there the decimal point is moved within the text.
     """
     s = c.cast("string")
-    exact = s.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(exact, r"(\.[0-9]*?)0+$", "$1")
-    plain = F.regexp_replace(trimmed, r"\.$", ".0")
-    return F.when(s.contains("E"), F.coalesce(plain, s)).otherwise(s)
+    exponent = F.substring_index(s, "E", -1).try_cast("int")
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(s, "E", 1), "[-.]", ""), r"(?<=[0-9])0+\z", "")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    padded = F.rpad(digits, F.greatest(exponent + 2, F.length(digits)), "0")
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."), F.substring(padded, exponent + 2, F.length(padded)))
+    return F.when(s.contains("E"), F.concat(sign, F.when(exponent < 0, small).otherwise(large))).otherwise(s)
 
 
 def parse_timestamp(c: Column) -> Column:

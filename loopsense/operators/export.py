@@ -86,7 +86,6 @@ def encode_lines(
     joined by single spaces, the byte layout of older exports.
     """
     chosen = select_features(features)
-    df = session.spread_across_cores(df)
     texts = feature_texts(df, tz, text_columns)
     tokens = dict(zip(chosen, index_features(texts, chosen)))
     label_text = F.col(label).cast("string")

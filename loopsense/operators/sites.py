@@ -4,11 +4,7 @@ Neighbours are found with a grid join: each distinct position falls in a
 cell slightly larger than the distance bounds, and is compared only with
 positions in its own and the eight surrounding cells (an equi-join on the
 cell, then the exact bound test) -- never all pairs of the registry.
-Sensors at one identical position are linked through a representative.  Components are found by parallel
-hooking and pointer jumping: every round points the larger of two linked
-roots at the smaller, then shortcuts every pointer to its root.  The round
-count grows with the logarithm of a component's size, and each round's
-table is checkpointed to the shared folder to keep lineage short.
+Sensors at one identical position are linked through a representative.
 """
 
 from __future__ import annotations
@@ -16,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopsense.session import shared_dir
+from loopsense.operators.components import connected_components
 
 # Neighbour bounds in degrees, inclusive.
 MAX_DLAT = 0.002
@@ -50,41 +46,6 @@ def neighbour_pairs(points: DataFrame, max_dlat: float = MAX_DLAT, max_dlon: flo
     return cells.join(probes, ["cy", "cx"]).where((F.col("src") < F.col("dst")) & near).select("src", "dst")
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, root)``: ``root`` is the smallest vertex id of each vertex's component."""
-    parent = _checkpointed(vertices.select(F.col("id"), F.col("id").alias("p")).distinct())
-    for _ in range(max_rounds):
-        pu = parent.select(F.col("id").alias("src"), F.col("p").alias("pu"))
-        pv = parent.select(F.col("id").alias("dst"), F.col("p").alias("pv"))
-        linked = edges.join(pu, "src").join(pv, "dst").where(F.col("pu") != F.col("pv"))
-        hooks = linked.select(
-            F.greatest("pu", "pv").alias("id"), F.least("pu", "pv").alias("p")
-        ).groupBy("id").agg(F.min("p").alias("hook"))
-        hooks = _checkpointed(hooks)
-        if hooks.isEmpty():
-            break
-        parent = (
-            parent.join(hooks, "id", "left")
-            .select("id", F.least("p", F.coalesce("hook", "p")).alias("p"))
-        )
-        parent = _checkpointed(parent)
-        while True:
-            grand = parent.select(F.col("id").alias("p"), F.col("p").alias("gp"))
-            jumped = _checkpointed(parent.join(grand, "p").select("id", F.col("gp").alias("p"), (F.col("gp") != F.col("p")).alias("_moved")))
-            settled = jumped.where("_moved").isEmpty()
-            parent = jumped.select("id", "p")
-            if settled:
-                break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return parent.select("id", F.col("p").alias("root"))
-
-
 def sensor_site_groups(sensors: DataFrame, max_dlat: float = MAX_DLAT, max_dlon: float = MAX_DLON) -> DataFrame:
     """One row per registry sensor: ``site_id`` (smallest id in its site) and ``site_size``."""
     points = sensors.select("sensor_id", "latitude", "longitude")
@@ -97,8 +58,8 @@ def sensor_site_groups(sensors: DataFrame, max_dlat: float = MAX_DLAT, max_dlon:
     )
     reps = positions.select(F.col("rep").alias("sensor_id"), "latitude", "longitude")
     edges = neighbour_pairs(reps, max_dlat, max_dlon).unionByName(members)
-    both_ways = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    roots = connected_components(points.select(F.col("sensor_id").alias("id")), _checkpointed(both_ways))
+    linked = connected_components(edges)
+    roots = points.select(F.col("sensor_id").alias("id")).join(linked, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
     sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("site_size"))
     return (
         sensors.select("sensor_id")

@@ -65,7 +65,7 @@ def label_counts_by_year(examples: DataFrame) -> DataFrame:
 def jam_share_by_rain_bucket(examples: DataFrame, cap: int = 10) -> DataFrame:
     """Whole-millimetre rain buckets; ``cap`` mm and more share the top bucket."""
     r = F.col("rainfall")
-    bucket = F.when(~F.isnan(r), F.least(F.floor(r), F.lit(cap)).cast("int"))
+    bucket = F.when(r.isNotNull() & ~F.isnan(r), F.least(F.floor(r), F.lit(cap)).cast("int"))
     return jam_share(examples, bucket.alias("rain_mm"))
 
 

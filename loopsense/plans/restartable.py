@@ -171,11 +171,11 @@ def append_increment(
     after = after.strip() if after else "0001-01-01 00:00:00"
     if after >= until:
         return after
-    name = f"arrived_{after}_{until}".replace(" ", "T").replace(":", "")
+    name = f"arrived={after}_{until}".replace(" ", "T").replace(":", "")
     target = f"{out}/{name}"
     if not session.path_exists(spark, target):
         attempt = f"{out}/_attempts/{name}-{uuid.uuid4().hex}"
         arrival_window_lines(readings, limits, after, until, ratio, features).write.mode("errorifexists").text(attempt)
-        session.rename(spark, attempt, target)
+        session.publish_folder(spark, attempt, target)
     session.write_marker(spark, f"{out}/{CUTOFF_MARKER}", until + "\n")
     return until

@@ -8,6 +8,9 @@ one write -- no shuffle of the readings at all.
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +41,12 @@ class MissingLimitError(RuntimeError):
 
 def check_parameters(ratio: float, features, start: str, end: str) -> tuple[float, list[str], str, str]:
     """Validate every job argument up front; raise ``ValueError`` on the first bad one."""
-    return check_ratio(ratio), select_features(features), parse_bound(start), parse_bound(end)
+    bounds = parse_bound(start), parse_bound(end)
+    for text in bounds:
+        # Both are plain wall-clock text of one layout, so they compare as they are.
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?", text) or not DEFAULT_START <= text[:19] <= DEFAULT_END:
+            raise ValueError(f"time bound {text!r} is not a zone-less time from {DEFAULT_START} to {DEFAULT_END}")
+    return check_ratio(ratio), select_features(features), *bounds
 
 
 def labelled_pairs(
@@ -94,19 +102,10 @@ def reading_features(readings: DataFrame, limits: DataFrame, ratio: float = DEFA
 
 def left_out_summary(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START,
                      end: str = DEFAULT_END) -> DataFrame:
-    """In-range reading/limit pairs the export leaves out, by the first reason that applies:
-    ``no_limit_row``, ``null_limit``, ``null_velocity``.  ``n_readings`` counts pairs,
-    ``n_sensors`` distinct sensors."""
-    pairs = labelled_pairs(readings, limits, DEFAULT_RATIO, start, end)
-    reason = (
-        F.when(F.col("has_limit_row").isNull(), "no_limit_row")
-        .when(F.col("max_velocity").isNull(), "null_limit")
-        .when(F.col("velocity").isNull(), "null_velocity")
-    )
-    return (
-        pairs.where(F.col("label").isNull())
-        .groupBy(reason.alias("reason"))
-        .agg(F.count(F.lit(1)).alias("n_readings"), F.countDistinct("sensor_id").alias("n_sensors"))
+    """In-range readings the export leaves out, by the first reason that applies:
+    ``no_limit_row``, ``null_limit``, ``null_velocity``."""
+    return left_out_readings(readings, limits, start, end).groupBy("reason").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.countDistinct("sensor_id").alias("n_sensors")
     )
 
 
@@ -147,11 +146,22 @@ def build_training_set(
     return build(readings, limits, ratio, features, start, end, padded, tz)
 
 
+def left_out_readings(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """In-range readings with ``reason``: no limit row, a null limit or a null velocity; each reading once, however many limit rows its sensor has."""
+    known = limits.groupBy("sensor_id").agg(F.max(F.col("max_velocity").isNull()).alias("null_limit"))
+    joined = filter_time_range(readings, start, end).select("sensor_id", "velocity").join(checked_broadcast(known), "sensor_id", "left")
+    reason = (
+        F.when(F.col("null_limit").isNull(), "no_limit_row")
+        .when(F.col("null_limit"), "null_limit")
+        .when(F.col("velocity").isNull(), "null_velocity")
+    )
+    return joined.select("sensor_id", reason.alias("reason")).where("reason is not null")
+
+
 def count_missing(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START,
                   end: str = DEFAULT_END) -> int:
-    """In-range pairs that lack a limit row, a non-null limit or a velocity."""
-    pairs = labelled_pairs(readings, limits, DEFAULT_RATIO, start, end)
-    return pairs.where(F.col("label").isNull()).count()
+    """In-range readings that lack a limit row, a non-null limit or a velocity."""
+    return left_out_readings(readings, limits, start, end).count()
 
 
 def strict_training_lines(
@@ -218,7 +228,8 @@ def export_training_set(
         F.sum(F.when(F.col("label").isNull(), 1).otherwise(0)).alias("left_out"),
     )
     lines = encode_lines(observed.where(F.col("label").isNotNull()), chosen, padded=padded, tz=tz)
-    target = session.new_work_dir(spark, "strict-export") if strict else path
+    # Beside the target, so that publishing is a move within one file system.
+    target = f"{path}._unchecked-{uuid.uuid4().hex}" if strict else path
     counts = write_lines(spark, lines, target, obs)
     counts = {k: int(v or 0) for k, v in counts.items()}
     if strict:
@@ -227,7 +238,7 @@ def export_training_set(
             raise MissingLimitError(
                 f"{counts['left_out']} in-range readings have no usable maximum velocity or velocity"
             )
-        session.rename(spark, target, path)
+        session.publish_folder(spark, target, path)
     return {"path": path, **counts}
 
 
@@ -242,19 +253,10 @@ def training_lines_by_month(readings: DataFrame, limits: DataFrame, ratio: float
     return encode_lines(examples, chosen, tz=tz, keep=("year", "month"))
 
 
-def write_by_month(lines_by_month: DataFrame, path: str, files_per_month: int = 8) -> None:
+def write_by_month(lines_by_month: DataFrame, path: str) -> None:
     """Write lines as text into one folder per year and month (``year=Y/month=M``).
 
-    Rows are clustered by month before the write so each task writes into
-    few folders; a hash of the line splits every month over up to
-    ``files_per_month`` tasks, so one busy month is never a single task.
+    Rows are gathered by month before the write, so each task writes into few
+    folders; a large month is split over as many tasks as its size asks for.
     """
-    n = int(lines_by_month.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = (F.abs(F.xxhash64("value")) % F.lit(files_per_month)).alias("_spread")
-    (
-        lines_by_month.repartition(n, "year", "month", spread)
-        .drop("_spread")
-        .write.mode("errorifexists")
-        .partitionBy("year", "month")
-        .text(path)
-    )
+    lines_by_month.hint("rebalance", "year", "month").write.mode("errorifexists").partitionBy("year", "month").text(path)

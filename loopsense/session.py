@@ -56,20 +56,6 @@ def checked_broadcast(
     return F.broadcast(small) if fits else small
 
 
-def spread_across_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over at least one partition per core when it has fewer.
-
-    Row-heavy projections (rendering text lines) run one task per input
-    split; a small table stored as one Parquet row group would otherwise
-    use one core.  Inputs with at least as many splits as cores -- any
-    large table -- are returned unchanged, with no shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
@@ -132,6 +118,14 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
+def publish_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a finished folder to its new place; raises if that exists or the move fails, and then leaves ``src`` as it is."""
+    if path_exists(spark, dst):
+        raise FileExistsError(f"output folder already exists: {dst}")
+    if not rename(spark, src, dst):
+        raise RuntimeError(f"could not move {src} to {dst}")
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run (staging output)."""
     fs, jpath = hadoop_fs(spark, path)

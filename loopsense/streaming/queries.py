@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from loopsense import snapshots
 from loopsense.functions.calendar import UNIX_EPOCH, elapsed_seconds, ntz
@@ -51,18 +52,19 @@ def instant(ts: Column) -> Column:
     return F.timestamp_micros(micros)
 
 
-def read_readings_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def _file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """Reads all files that have arrived in each batch, unless a number is set."""
+    return spark.readStream if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
+def read_readings_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Readings arriving as Parquet files in ``path``, oldest file first."""
-    return (
-        spark.readStream.schema(READINGS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    return _file_stream(spark, files_per_batch).schema(READINGS_SCHEMA).parquet(path)
 
 
-def read_lines_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_lines_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Feed lines (``file_name``, ``line_no``, ``line``) arriving as Parquet files in ``path``."""
-    return spark.readStream.schema(LINES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return _file_stream(spark, files_per_batch).schema(LINES_SCHEMA).parquet(path)
 
 
 def run(query, available_now: bool = True):

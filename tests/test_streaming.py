@@ -38,11 +38,11 @@ def test_streaming_operators(spark, scratch):
     deliver(spark, folder)
     limits = limits_df(spark, [(182, 100.0), (500, 80.0)])
 
-    stream = sq.read_readings_stream(spark, folder)
+    stream = sq.read_readings_stream(spark, folder, files_per_batch=1)
     sq.write_parquet_stream(sq.dedup_stream(stream), f"{scratch}/dedup", f"{scratch}/ck-dedup")
     assert spark.read.parquet(f"{scratch}/dedup").count() == 7
 
-    stream = sq.read_readings_stream(spark, folder)
+    stream = sq.read_readings_stream(spark, folder, files_per_batch=1)
     sq.write_parquet_stream(sq.jam_share_windows_stream(stream, limits), f"{scratch}/win", f"{scratch}/ck-win")
     got = {(r.sensor_id, str(r.window_start)): (r.n_examples, r.n_jam) for r in spark.read.parquet(f"{scratch}/win").collect()}
     # 07:00 arrived 80 minutes late and is ignored; the 2100 reading only closes the windows.
@@ -53,17 +53,17 @@ def test_streaming_operators(spark, scratch):
         (182, "2012-03-05 10:00:00"): (1, 1),
     }
 
-    stream = sq.read_readings_stream(spark, folder)
+    stream = sq.read_readings_stream(spark, folder, files_per_batch=1)
     sq.write_latest_state(stream, f"{scratch}/latest", f"{scratch}/ck-latest")
     latest = {r.sensor_id: str(r.ts) for r in sq.read_snapshot(spark, f"{scratch}/latest").collect()}
     assert latest == {182: "2012-03-05 10:00:00", 500: "2012-03-05 08:02:00", 999: "2100-01-01 00:00:00"}
 
-    stream = sq.read_readings_stream(spark, folder)
+    stream = sq.read_readings_stream(spark, folder, files_per_batch=1)
     sq.write_late_row_audit(sq.late_row_audit_stream(stream), f"{scratch}/audit", f"{scratch}/ck-audit")
     audit = {str(r.arrival_day): (r.n_rows, r.n_late) for r in sq.read_snapshot(spark, f"{scratch}/audit").collect()}
     assert audit == {"2012-03-05": (7, 1), "2100-01-01": (1, 0)}
 
-    stream = sq.read_readings_stream(spark, folder)
+    stream = sq.read_readings_stream(spark, folder, files_per_batch=1)
     sq.write_training_lines(sq.training_lines_stream(stream, limits, features=["sensor_id", "velocity"]),
                             f"{scratch}/lines", f"{scratch}/ck-lines")
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect())
