@@ -22,22 +22,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, root)`` for every vertex of ``edges`` (``src``, ``dst``): the smallest id it is linked with, directly or not."""
-    edges = checkpointed(edges.select("src", "dst").where(F.col("src") != F.col("dst")))
-    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
-    parent = checkpointed(ends.distinct().select("id", F.col("id").alias("p")))
-    while True:
-        source = parent.select(F.col("id").alias("src"), F.col("p").alias("pu"))
-        target = parent.select(F.col("id").alias("dst"), F.col("p").alias("pv"))
-        # Later rounds need only one edge between two roots, and the roots stand for their members.
-        edges = edges.join(source, "src").join(target, "dst").where(F.col("pu") != F.col("pv"))
-        edges = checkpointed(edges.select(F.greatest("pu", "pv").alias("src"), F.least("pu", "pv").alias("dst")).distinct())
-        if edges.isEmpty():
-            return parent.select("id", F.col("p").alias("root"))
-        hooks = edges.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("hook"))
-        parent = checkpointed(parent.join(hooks, "id", "left").select("id", F.least("p", F.coalesce("hook", "p")).alias("p")))
+    edges = checkpointed(_between_roots(edges.select("src", "dst")))
+    parent = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().select("id", F.col("id").alias("p"))
+    while not edges.isEmpty():
+        # Only roots are hooked and jump; all other vertices follow their root once it has settled.
+        hooks = edges.groupBy(F.col("src").alias("id")).agg(F.min("dst").alias("p"))
         settled = False
         while not settled:
-            grand = parent.select(F.col("id").alias("p"), F.col("p").alias("gp"))
-            jumped = checkpointed(parent.join(grand, "p").select("id", F.col("gp").alias("p"), (F.col("gp") != F.col("p")).alias("moved")))
+            onward = hooks.toDF("p", "gp")
+            jumped = checkpointed(hooks.join(onward, "p", "left").select("id", F.coalesce("gp", "p").alias("p"), F.col("gp").isNotNull().alias("moved")))
             settled = jumped.where("moved").isEmpty()
-            parent = jumped.select("id", "p")
+            hooks = jumped.select("id", "p")
+        parent = checkpointed(parent.join(hooks.toDF("p", "top"), "p", "left").select("id", F.coalesce("top", "p").alias("p")))
+        tops = edges.join(hooks.toDF("src", "top_a"), "src", "left").join(hooks.toDF("dst", "top_b"), "dst", "left")
+        edges = checkpointed(_between_roots(tops.select(F.coalesce("top_a", "src").alias("src"), F.coalesce("top_b", "dst").alias("dst"))))
+    return parent.select("id", F.col("p").alias("root"))
+
+
+def _between_roots(edges: DataFrame) -> DataFrame:
+    """One edge for each linked pair, from the larger id to the smaller."""
+    return edges.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
