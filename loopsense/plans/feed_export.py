@@ -19,7 +19,7 @@ from loopsense.functions.catalog import FEATURES, READING_FEATURES
 from loopsense.operators.export import encode_lines, export_folder, write_lines
 from loopsense.operators.labeling import DEFAULT_END, DEFAULT_RATIO, DEFAULT_START
 from loopsense.plans.training import check_parameters, training_examples
-from loopsense.sources.csv_files import read_feed_files, read_limits_csv, typed_limits
+from loopsense.sources.csv_files import read_feed_lines, read_limits_csv, typed_limits
 from loopsense.sources.feed import parse_feed_lines
 
 LEDGER = "_ledger"
@@ -121,6 +121,6 @@ def training_lines_from_csv_files(
     end: str = DEFAULT_END,
 ) -> DataFrame:
     """The classic job over CSV files: readings screened line by line, limits parsed, lines encoded."""
-    readings, _ = parse_feed_lines(read_feed_files(spark, readings_path), keep_text=True)
+    readings, _ = parse_feed_lines(read_feed_lines(spark, readings_path), keep_text=True)
     limits = typed_limits(read_limits_csv(spark, limits_path))
     return feed_readings_to_lines(readings, limits, ratio, features, start, end)

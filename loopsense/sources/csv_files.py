@@ -5,7 +5,8 @@ header, fields by position, every value kept as text.  ``read_feed_files``
 reads raw feed files as (``file_name``, ``line_no``, ``line``) rows so they
 can be screened line by line (see ``loopsense.sources.feed``); it reads each
 file as one value and numbers its lines, so it suits delivery files of
-ordinary size (the feed's are thousands of lines).
+ordinary size (the feed's are thousands of lines).  ``read_feed_lines``
+gives no line numbers and splits files of any size over many tasks.
 """
 
 from __future__ import annotations
@@ -64,3 +65,9 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_feed_files` with null ``line_no``: large files are read by several tasks."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.input_file_name().alias("file_name"), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))

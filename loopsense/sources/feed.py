@@ -38,9 +38,9 @@ HEADER_TEXT = "sensor_id,timestamp,registration,velocity,rainfall,temperature,la
 # Reasons a line is quarantined, in the order they are checked.
 REASONS = ("bad_field_count", "bad_timestamp", "bad_velocity", "bad_number")
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field with the comma before it.  Quotes count from the left, so commas
+# after a quote that is never closed belong to its field.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def clean_line(line: Column) -> Column:
@@ -60,14 +60,14 @@ def clean_feed_lines(lines: DataFrame) -> DataFrame:
 
 def split_fields(line: Column) -> Column:
     """Split on commas outside double quotes and remove enclosing quotes."""
-    parts = F.when(line.contains('"'), F.split(line, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(
-        F.split(line, ",", -1)
-    )
-    return F.transform(parts, lambda p: F.regexp_replace(p, r'^"(.*)"$', "$1"))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    unquoted = F.transform(quoted, lambda p: F.regexp_replace(p, r'(?s)\A"(.*)"\z', "$1"))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ",", -1))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return clean_feed_lines(lines).withColumn("_fields", split_fields(F.col("line")))
+    # Exploding a one-element array keeps the optimiser from repeating the split in every expression on a field.
+    return clean_feed_lines(lines).select("*", F.explode(F.array(split_fields(F.col("line")))).alias("_fields"))
 
 
 def _field(i: int) -> Column:
@@ -178,9 +178,8 @@ def feed_file_quality(lines: DataFrame) -> DataFrame:
     """Per feed file: all lines, skipped lines (empty or header), good and quarantined lines."""
     cleaned = clean_line(F.col("line"))
     skipped = (cleaned == "") | (cleaned == HEADER_TEXT)
-    tagged = lines.select(
-        "file_name", skipped.alias("_skipped"), F.when(~skipped, screen_reason(split_fields(cleaned))).alias("_reason")
-    )
+    split = lines.select("file_name", skipped.alias("_skipped"), F.explode(F.array(split_fields(cleaned))).alias("_fields"))
+    tagged = split.select("file_name", "_skipped", F.when(~F.col("_skipped"), screen_reason()).alias("_reason"))
     return tagged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("_skipped"), 1)).alias("n_skipped"),

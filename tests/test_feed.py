@@ -156,3 +156,17 @@ def test_strict_parsers(spark):
         bad = spark.createDataFrame([(bad_v, bad_t)], "v string, t string")
         with pytest.raises(Exception):
             bad.select(parse_double(F.col("v")), parse_timestamp(F.col("t"))).collect()
+
+
+def test_quotes_count_from_the_left(spark):
+    # Made-up lines: a quote that is never closed, a comma inside quotes, a quoted middle, empty fields.
+    given = ['182,2012-03-01 06:00:00,3,"45,1,2', '1,"4,5",x"a,b"y,', ',,"",7']
+    rows = spark.createDataFrame([("f", i, line) for i, line in enumerate(given)], "file_name string, line_no int, line string")
+    got = {r.line_no: [r[name] for name in feed.FIELDS[:5]] for r in feed.scan_reading_lines(rows).collect()}
+    assert got == {0: ["182", "2012-03-01 06:00:00", "3", '"45,1,2', None], 1: ["1", "4,5", 'x"a,b"y', "", None], 2: ["", "", "", "7", None]}
+
+
+def test_the_split_is_planned_once(spark):
+    lines_df = spark.createDataFrame([("f", 1, GOOD)], "file_name string, line_no int, line string")
+    plan = feed.parse_feed_lines(lines_df)[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") <= 2
