@@ -49,26 +49,6 @@ def check_parameters(ratio: float, features, start: str, end: str) -> tuple[floa
     return check_ratio(ratio), select_features(features), *bounds
 
 
-def labelled_pairs(
-    readings: DataFrame,
-    limits: DataFrame,
-    ratio: float = DEFAULT_RATIO,
-    start: str = DEFAULT_START,
-    end: str = DEFAULT_END,
-) -> DataFrame:
-    """In-range reading/limit pairs with a ``label``, missing values kept.
-
-    Every reading in range appears once per matching limit row, or once
-    with null ``max_velocity`` (and ``has_limit_row`` false) when it has
-    none.  ``label`` is null where velocity or limit is missing.
-    """
-    ratio = check_ratio(ratio)
-    marked = limits.select("sensor_id", "max_velocity", F.lit(True).alias("has_limit_row"))
-    in_range = filter_time_range(readings, start, end)
-    joined = in_range.join(checked_broadcast(marked), "sensor_id", "left")
-    return joined.withColumn("label", jam_label(F.col("velocity"), F.col("max_velocity"), ratio))
-
-
 def training_examples(
     readings: DataFrame,
     limits: DataFrame,
@@ -146,16 +126,22 @@ def build_training_set(
     return build(readings, limits, ratio, features, start, end, padded, tz)
 
 
-def left_out_readings(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
-    """In-range readings with ``reason``: no limit row, a null limit or a null velocity; each reading once, however many limit rows its sensor has."""
-    known = limits.groupBy("sensor_id").agg(F.max(F.col("max_velocity").isNull()).alias("null_limit"))
-    joined = filter_time_range(readings, start, end).select("sensor_id", "velocity").join(checked_broadcast(known), "sensor_id", "left")
+def readings_with_limits(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """In-range readings, each once, with ``limits`` (its sensor's non-null limits, repeats kept) and ``reason``: why
+    the export leaves the reading out (``no_limit_row``, ``null_limit``, ``null_velocity``), else null."""
+    known = limits.groupBy("sensor_id").agg(F.collect_list("max_velocity").alias("limits"), F.max(F.col("max_velocity").isNull()).alias("null_limit"))
+    joined = filter_time_range(readings, start, end).join(checked_broadcast(known), "sensor_id", "left")
     reason = (
         F.when(F.col("null_limit").isNull(), "no_limit_row")
         .when(F.col("null_limit"), "null_limit")
         .when(F.col("velocity").isNull(), "null_velocity")
     )
-    return joined.select("sensor_id", reason.alias("reason")).where("reason is not null")
+    return joined.withColumn("reason", reason).drop("null_limit")
+
+
+def left_out_readings(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """``sensor_id`` and ``reason`` of in-range readings that the export leaves out; each reading once, however many limit rows its sensor has."""
+    return readings_with_limits(readings, limits, start, end).select("sensor_id", "reason").where("reason is not null")
 
 
 def count_missing(readings: DataFrame, limits: DataFrame, start: str = DEFAULT_START,
@@ -216,18 +202,16 @@ def export_training_set(
     path = export_folder(target_prefix, stamp)
     if session.path_exists(spark, path):
         raise FileExistsError(f"output folder already exists: {path}")
-    pairs = labelled_pairs(readings, limits, ratio, start, end)
     obs = Observation("training_export")
-    no_row = F.col("has_limit_row").isNull()
-    observed = pairs.observe(
+    observed = readings_with_limits(readings, limits, start, end).observe(
         obs,
-        F.count(F.lit(1)).alias("pairs_in_range"),
-        F.sum(F.when(no_row, 1).otherwise(0)).alias("no_limit_row"),
-        F.sum(F.when(~no_row & F.col("max_velocity").isNull(), 1).otherwise(0)).alias("null_limit"),
-        F.sum(F.when(F.col("velocity").isNull(), 1).otherwise(0)).alias("null_velocity"),
-        F.sum(F.when(F.col("label").isNull(), 1).otherwise(0)).alias("left_out"),
+        F.count(F.lit(1)).alias("readings_in_range"),
+        *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in ("no_limit_row", "null_limit", "null_velocity")],
+        F.count("reason").alias("left_out"),
     )
-    lines = encode_lines(observed.where(F.col("label").isNotNull()), chosen, padded=padded, tz=tz)
+    pairs = observed.where(F.col("velocity").isNotNull()).select("*", F.explode("limits").alias("max_velocity"))
+    examples = pairs.withColumn("label", jam_label(F.col("velocity"), F.col("max_velocity"), ratio))
+    lines = encode_lines(examples, chosen, padded=padded, tz=tz)
     # Beside the target, so that publishing is a move within one file system.
     target = f"{path}._unchecked-{uuid.uuid4().hex}" if strict else path
     counts = write_lines(spark, lines, target, obs)

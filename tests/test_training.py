@@ -237,3 +237,10 @@ def test_blueprint_entry_points(golden):
     with pytest.raises(training.MissingLimitError):
         training.build_training_set(readings_df(readings.sparkSession, GOLDEN_READINGS + [
             (999, "2012-01-01 00:00:00", 1, 10.0, 0.0, 0.0, 1.0, 1.0, 1.0)]), limits, strict=True)
+
+
+def test_the_report_counts_readings_not_pairs(spark, scratch):
+    readings = readings_df(spark, [(1, "2012-01-01 00:00:00", 1, None, 0.0, 0.0, 1.0, 1.0, 1.0), (1, "2012-01-01 00:01:00", 1, 10.0, 0.0, 0.0, 1.0, 1.0, 1.0)])
+    report = training.export_training_set(spark, readings, limits_df(spark, [(1, 50.0), (1, 15.0)]), f"{scratch}/two_", features=["sensor_id"])
+    assert (report["readings_in_range"], report["null_velocity"], report["left_out"]) == (2, 1, 1)
+    assert sorted(r.value for r in spark.read.text(report["path"]).collect()) == ["0 1:1", "1 1:1"]
