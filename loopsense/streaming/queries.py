@@ -14,12 +14,14 @@ session zone.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
-from loopsense import snapshots
+from loopsense import session, snapshots
 from loopsense.functions.calendar import UNIX_EPOCH, elapsed_seconds, ntz
 from loopsense.functions.catalog import FEATURES
 from loopsense.operators.export import encode_lines
@@ -179,16 +181,20 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
     return snapshots.read_current(spark, table)
 
 
-def upsert_snapshot(table: str, key: list[str], merge):
+def upsert_snapshot(table: str, checkpoint: str, merge):
     """A ``foreachBatch`` function that merges each batch into a versioned table.
 
     ``merge(current_or_None, batch)`` returns the new full table, published
-    as version ``v=<batch id>``.  A replayed batch finds its version
-    published and only moves the pointer.
+    as version ``v=<stream id>-<batch id>``.  A replayed batch finds its version
+    published and only moves the pointer.  The stream id is the one Spark keeps
+    in the checkpoint, so a new checkpoint, whose batches count from 0 again,
+    adds versions of its own.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        snapshots.publish(batch.sparkSession, table, str(batch_id), lambda current: merge(current, batch))
+        spark = batch.sparkSession
+        stream = json.loads(session.read_marker(spark, f"{checkpoint}/metadata"))["id"]
+        snapshots.publish(spark, table, f"{stream}-{batch_id}", lambda current: merge(current, batch))
 
     return apply
 
@@ -213,7 +219,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 def write_latest_state(readings: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Upsert each sensor's newest reading into the snapshot table ``table``."""
     writer = (
-        readings.writeStream.foreachBatch(upsert_snapshot(table, ["sensor_id"], merge_latest))
+        readings.writeStream.foreachBatch(upsert_snapshot(table, checkpoint, merge_latest))
         .option("checkpointLocation", checkpoint)
     )
     return run(writer, available_now)
@@ -245,7 +251,7 @@ def write_late_row_audit(audit: DataFrame, table: str, checkpoint: str, availabl
     """Upsert the updated arrival days of every batch into the snapshot table ``table``."""
     writer = (
         audit.writeStream.outputMode("update")
-        .foreachBatch(upsert_snapshot(table, ["arrival_day"], merge_by_key(["arrival_day"])))
+        .foreachBatch(upsert_snapshot(table, checkpoint, merge_by_key(["arrival_day"])))
         .option("checkpointLocation", checkpoint)
     )
     return run(writer, available_now)

@@ -69,3 +69,11 @@ def test_streaming_operators(spark, scratch):
     lines = sorted(r.value for r in spark.read.text(f"{scratch}/lines").collect())
     assert lines == sorted(["0 1:182 2:20.0", "0 1:182 2:20.0", "1 1:182 2:90.0", "1 1:182 2:NaN",
                             "0 1:182 2:10.0", "0 1:500 2:10.0", "0 1:182 2:30.0"])
+
+
+def test_a_new_checkpoint_adds_to_an_existing_snapshot(spark, scratch):
+    for name, sensor in (("first", 182), ("second", 700)):
+        # Made-up arrivals: each stream starts at batch 0 and brings a sensor of its own.
+        readings_df(spark, [(sensor, "2012-03-05 08:01:00", 1, 20.0, 0.0, 1.0, 1.0, 1.0, 1.0, "2012-03-05 08:01:30")]).write.parquet(f"{scratch}/{name}")
+        sq.write_latest_state(sq.read_readings_stream(spark, f"{scratch}/{name}"), f"{scratch}/table", f"{scratch}/ck-{name}")
+    assert {r.sensor_id for r in sq.read_snapshot(spark, f"{scratch}/table").collect()} == {182, 700}
