@@ -4,8 +4,8 @@ Ordering a sensor's whole history inside one window partition would put a
 hot sensor (possibly a third of all rows) into one task.  Instead every
 sequence is cut into day buckets: windows run per (sensor, day), and the
 value carried across a day boundary comes from a small per-(sensor, day)
-summary -- one row per bucket -- ordered per sensor.  The big side is
-shuffled once, by (sensor, day).
+summary -- one row per bucket -- ordered per sensor.  Repeats of one sensor
+and time are combined before any row is shuffled.
 """
 
 from __future__ import annotations
@@ -24,15 +24,6 @@ def _with_bucket(df: DataFrame, order: str) -> DataFrame:
     return df.withColumn(BUCKET, F.to_date(order))
 
 
-def bucketed(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """``df`` with its day bucket, hash-partitioned by (keys, bucket).
-
-    Aggregations by (keys, bucket, ...) and windows over (keys, bucket)
-    that follow reuse this partitioning, so the rows are shuffled once.
-    """
-    return _with_bucket(df, order).repartition(*keys, BUCKET)
-
-
 def with_previous(df: DataFrame, keys: Sequence[str], order: str, carry: Sequence[str] = ()) -> DataFrame:
     """Add ``prev_<c>`` for ``order`` and each ``carry`` column: the values of the
     previous row of the same key in ``order`` (null for the first row).
@@ -67,8 +58,7 @@ def reading_gaps(readings: DataFrame, min_gap_hours: float = 24.0) -> DataFrame:
         w = Window.partitionBy("sensor_id").orderBy(BUCKET)
         seq = days.select("sensor_id", F.lag("_last").over(w).alias("prev_ts"), F.col("_first").alias("ts"))
     else:
-        times = bucketed(located.select("sensor_id", "ts"), ["sensor_id"], "ts").select("sensor_id", BUCKET, "ts").distinct()
-        seq = with_previous(times, ["sensor_id"], "ts")
+        seq = with_previous(located.select("sensor_id", "ts").distinct(), ["sensor_id"], "ts")
     gap = elapsed_seconds(F.col("prev_ts"), F.col("ts"))
     return seq.where(gap > F.lit(min_gap_hours * 3600)).select(
         "sensor_id",
@@ -79,12 +69,8 @@ def reading_gaps(readings: DataFrame, min_gap_hours: float = 24.0) -> DataFrame:
 
 
 def jam_states(examples: DataFrame) -> DataFrame:
-    """One state per sensor and distinct time: 0 (jammed) when any example there is a jam, else 1.
-
-    The result keeps the day bucket and the (sensor, day) partitioning.
-    """
-    rows = bucketed(examples.select("sensor_id", "ts", "label"), ["sensor_id"], "ts")
-    return rows.groupBy("sensor_id", BUCKET, "ts").agg(F.min("label").alias("state"))
+    """One state per sensor and distinct time, with its day bucket: 0 (jammed) when any example there is a jam, else 1."""
+    return _with_bucket(examples.groupBy("sensor_id", "ts").agg(F.min("label").alias("state")), "ts")
 
 
 def jam_transition_counts(examples: DataFrame) -> DataFrame:
@@ -124,43 +110,24 @@ def jam_transition_counts(examples: DataFrame) -> DataFrame:
 def jam_episodes(examples: DataFrame, max_step_minutes: float = 5.0) -> DataFrame:
     """Maximal runs of jammed times, each at most ``max_step_minutes`` after the previous.
 
-    A jammed time starts an episode unless the previous time of its sensor
-    was jammed and close enough; every jammed time belongs to the latest
-    start at or before it.  Inside a day bucket this is a window over the
-    bucket's rows; whether a bucket's first row starts an episode, and the
-    latest start before the bucket, come from a one-row-per-bucket summary.
+    Each (sensor, day) is first reduced to its runs: jammed times close
+    enough to each other, and stretches without a jam.  Only these are
+    ordered per sensor, where a jammed run right after another one, and
+    close enough, continues its episode.
     """
     step = F.lit(max_step_minutes * 60)
-    states = jam_states(examples)
-    w_in = Window.partitionBy("sensor_id", BUCKET).orderBy("ts")
-    seq = states.withColumns({"_prev_ts": F.lag("ts").over(w_in), "_prev_state": F.lag("state").over(w_in)})
-    continues = (F.col("_prev_state") == 0) & (elapsed_seconds(F.col("_prev_ts"), F.col("ts")) <= step)
-    known_start = F.when((F.col("state") == 0) & F.col("_prev_ts").isNotNull() & ~continues, F.col("ts"))
-    seq = seq.withColumn("_known", F.max(known_start).over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
-    summary = seq.groupBy("sensor_id", BUCKET).agg(
-        F.min_by(F.struct("ts", "state"), F.col("ts")).alias("_first"),
-        F.max_by(F.struct("ts", "state"), F.col("ts")).alias("_last"),
-        F.max("_known").alias("_known_max"),
-    )
-    w_b = Window.partitionBy("sensor_id").orderBy(BUCKET)
-    prev_last = F.lag("_last").over(w_b)
-    first_starts = (F.col("_first.state") == 0) & ~F.coalesce(
-        (prev_last["state"] == 0) & (elapsed_seconds(prev_last["ts"], F.col("_first.ts")) <= step), F.lit(False)
-    )
-    resolved = summary.withColumn("_first_start", F.when(first_starts, F.col("_first.ts"))).withColumn(
-        "_bucket_start", F.greatest("_known_max", "_first_start")
-    )
-    carried = resolved.select(
-        "sensor_id",
-        BUCKET,
-        "_first_start",
-        F.max("_bucket_start").over(w_b.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-    )
-    jammed = seq.where(F.col("state") == 0).join(carried, ["sensor_id", BUCKET])
-    start = F.coalesce(F.greatest("_known", "_first_start"), F.col("_carry"))
-    return jammed.groupBy("sensor_id", start.alias("start_ts")).agg(
-        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n_times")
-    )
+
+    def continues(state, end, ts):
+        return F.coalesce((state == F.col("state")) & ((state == 1) | (elapsed_seconds(end, ts) <= step)), F.lit(False))
+
+    day = Window.partitionBy("sensor_id", BUCKET).orderBy("ts")
+    states = jam_states(examples).withColumn("_new", ~continues(F.lag("state").over(day), F.lag("ts").over(day), F.col("ts")))
+    started = states.withColumn("_run", F.max(F.when(F.col("_new"), F.col("ts"))).over(day))
+    runs = started.groupBy("sensor_id", BUCKET, "_run").agg(F.min("state").alias("state"), F.max("ts").alias("_end"), F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy("sensor_id").orderBy("_run")
+    merged = runs.withColumn("_new", ~continues(F.lag("state").over(order), F.lag("_end").over(order), F.col("_run")))
+    episodes = merged.withColumn("start_ts", F.max(F.when(F.col("_new"), F.col("_run"))).over(order)).where(F.col("state") == 0)
+    return episodes.groupBy("sensor_id", "start_ts").agg(F.max("_end").alias("end_ts"), F.sum("_n").alias("n_times"))
 
 
 def longest_jam_per_sensor(episodes: DataFrame) -> DataFrame:
