@@ -7,7 +7,8 @@ its own job into an attempt folder and published by renaming it to
 visible or not at all.  A restart skips published slices.  ``_COMPLETE``
 is written last; until then the export is not complete.  Attempt folders
 of interrupted runs live under ``_attempts`` (ignored by Spark readers)
-and are never reused.
+and are never reused.  ``_PLAN`` keeps the parameters and the input files
+of the first run; a restart with others is refused.
 
 An incremental export writes the lines of readings received in
 ``(previous cut-off, new cut-off]`` into a new folder named after the
@@ -18,6 +19,8 @@ written twice and earlier files are never touched.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +34,17 @@ from loopsense.plans.training import check_parameters, training_examples
 
 COMPLETE_MARKER = "_COMPLETE"
 CUTOFF_MARKER = "_CUTOFF"
+PLAN_MARKER = "_PLAN"
+
+
+def _begin(spark: SparkSession, out: str, **plan) -> None:
+    """Keep ``plan`` on the first run into ``out``; raise ``ValueError`` when a later run differs."""
+    text = json.dumps(plan, sort_keys=True)
+    known = session.read_marker(spark, f"{out}/{PLAN_MARKER}")
+    if known is None:
+        session.write_marker(spark, f"{out}/{PLAN_MARKER}", text)
+    elif known != text:
+        raise ValueError(f"export at {out} was started with other parameters or files: {known}")
 
 
 def year_slices(start: str, end: str) -> list[tuple[str, str]]:
@@ -58,6 +72,7 @@ def restartable_export(
     """
     ratio, chosen, start, end = check_parameters(ratio, features, start, end)
     out = out.rstrip("/")
+    _begin(spark, out, ratio=ratio, features=chosen, start=start, end=end)
     if session.path_exists(spark, f"{out}/{COMPLETE_MARKER}"):
         return True
     examples = training_examples(readings, limits, ratio, start, end)
@@ -78,14 +93,10 @@ def restartable_export(
     return True
 
 
-def input_slices(spark: SparkSession, readings_path: str, files_per_slice: int) -> list[list[str]]:
-    """The readings table's data files, sorted by name and cut into slices of ``files_per_slice``.
-
-    The listing is file metadata only; the same table gives the same slices
-    on every run, which is what lets a restart skip published slices.
-    """
-    files = sorted(spark.read.parquet(readings_path).inputFiles())
-    return [files[i : i + files_per_slice] for i in range(0, len(files), files_per_slice)]
+def input_slices(files: list[str], slices: int) -> list[list[str]]:
+    """``files`` cut into at most ``slices`` runs of about equal length."""
+    length = -(-len(files) // slices) or 1
+    return [files[i : i + length] for i in range(0, len(files), length)]
 
 
 def restartable_export_by_files(
@@ -93,7 +104,7 @@ def restartable_export_by_files(
     readings_path: str,
     limits: DataFrame,
     out: str,
-    files_per_slice: int = 64,
+    slices: int = 10,
     ratio: float = DEFAULT_RATIO,
     features=FEATURES,
     start: str = DEFAULT_START,
@@ -103,22 +114,26 @@ def restartable_export_by_files(
     """As :func:`restartable_export`, but each slice is a group of the table's data files.
 
     Every slice reads only its own files, so the whole input is read once
-    in total however the data is ordered.  The table must not change
-    between a stop and the restart.
+    in total however the data is ordered.  Slices grow with the table and
+    keep the whole cluster busy; an interruption repeats one at most.  A
+    table whose files changed between a stop and the restart is refused.
     """
     ratio, chosen, start, end = check_parameters(ratio, features, start, end)
     out = out.rstrip("/")
+    table = spark.read.parquet(readings_path)
+    names = sorted(table.inputFiles())
+    digest = hashlib.sha256("\n".join(names).encode()).hexdigest()
+    _begin(spark, out, ratio=ratio, features=chosen, start=start, end=end, slices=slices, files=digest)
     if session.path_exists(spark, f"{out}/{COMPLETE_MARKER}"):
         return True
-    schema = spark.read.parquet(readings_path).schema
     published = 0
-    for n, files in enumerate(input_slices(spark, readings_path, files_per_slice)):
+    for n, files in enumerate(input_slices(names, slices)):
         target = f"{out}/slice={n}"
         if session.path_exists(spark, target):
             continue
         if stop_after is not None and published >= stop_after:
             return False
-        readings = spark.read.schema(schema).parquet(*files)
+        readings = spark.read.schema(table.schema).parquet(*files)
         attempt = f"{out}/_attempts/slice={n}-{uuid.uuid4().hex}"
         lines = encode_lines(training_examples(readings, limits, ratio, start, end), chosen)
         lines.write.mode("errorifexists").text(attempt)

@@ -104,7 +104,7 @@ def test_increments_cover_the_export(spark, sf0001, scratch):
     out = f"{scratch}/increments"
     for cut in ("2011-01-01 00:00:00", "2013-06-01 00:00:00", "2030-01-01 00:00:00", "2030-01-01 00:00:00"):
         restartable.append_increment(spark, readings, limits, out, cut)
-    got = sorted(r.value for r in spark.read.option("recursiveFileLookup", "true").text(out).collect())
+    got = sorted(r.value for r in spark.read.text(out).collect())
     assert got == sorted(r.value for r in training.training_lines(readings, limits).collect())
     assert session.read_marker(spark, f"{out}/_CUTOFF").strip() == "2030-01-01 00:00:00"
 
@@ -140,8 +140,10 @@ def test_file_sliced_export_resumes(spark, sf0001, scratch):
     source = f"{scratch}/readings_in_files"
     readings.repartition(5).write.parquet(source)
     out = f"{scratch}/by_files"
-    assert restartable.restartable_export_by_files(spark, source, limits, out, files_per_slice=2, stop_after=1) is False
-    assert restartable.restartable_export_by_files(spark, source, limits, out, files_per_slice=2, stop_after=1) is False
-    assert restartable.restartable_export_by_files(spark, source, limits, out, files_per_slice=2) is True
+    assert restartable.restartable_export_by_files(spark, source, limits, out, slices=3, stop_after=1) is False
+    assert restartable.restartable_export_by_files(spark, source, limits, out, slices=3, stop_after=1) is False
+    with pytest.raises(ValueError, match="other parameters"):
+        restartable.restartable_export_by_files(spark, source, limits, out, slices=3, ratio=0.4)
+    assert restartable.restartable_export_by_files(spark, source, limits, out, slices=3) is True
     got = sorted(r.value for r in restartable.read_completed_export(spark, out).collect())
     assert got == sorted(r.value for r in training.training_lines(readings, limits).collect())
