@@ -77,6 +77,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/loopsense-work/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once: written to a new work folder and read from there."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for ``path``: works on HDFS, S3A, local."""
     jvm = spark.sparkContext._jvm
