@@ -46,7 +46,7 @@ BANDS, ROWS = 40, 5
 BATCH = 20
 MISS_PROBABILITY = 1e-4
 # How much the share of leaders in a band grows from round to round.
-LEADER_GROWTH = 4
+LEADER_GROWTH = 16
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -159,6 +159,14 @@ def _confirm(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "set_a", "set_b").mapInArrow(run, "src long, dst long")
 
 
+def _merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``id``, ``root``) after joining those that ``links`` connect; ids without a group count as their own."""
+    ends = links.join(groups.toDF("src", "root_a"), "src", "left").join(groups.toDF("dst", "root_b"), "dst", "left")
+    merged = connected_components(ends.select(F.coalesce("root_a", "src").alias("src"), F.coalesce("root_b", "dst").alias("dst")))
+    moved = groups.join(merged.toDF("root", "top"), "root", "left").select("id", F.coalesce("top", "root").alias("root"))
+    return moved.unionByName(merged.join(groups, "id", "left_anti"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id of the group) and ``kept`` (it is that document)."""
     spark = docs.sparkSession
@@ -178,7 +186,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
     bands = work.store(banded.join(shared, "band"), "bands")
 
-    links = work.store(spark.createDataFrame([], "src long, dst long"), "links")
     groups = spark.createDataFrame([], "id long, root long")
     sets = work.store(spark.createDataFrame([], "id long, shingles binary"), "sets")
     compared = work.store(spark.createDataFrame([], "a long, b long"), "compared")
@@ -207,8 +214,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             sets = sets.unionByName(work.store(_full_sets(texts).dropDuplicates(["id"]), f"sets-{number}"))
         found = work.store(_confirm(likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")), f"links-{number}")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = connected_components(links)
+            groups = work.store(_merge_groups(groups, found), f"groups-{number}")
         bands = members.where(~leader).select("id", "n", "band")
         number += 1
 
