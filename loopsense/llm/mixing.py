@@ -1,39 +1,44 @@
 """Interleave sources to target weights by proportionate-fair scheduling.
 
 Each source's documents, in an order that a hash of their ids sets, form
-blocks of ``BLOCK_DOCS``.  A round has about ``ROUND_BLOCKS`` slots, of which
-a source gets its weight's share, at least one.  Within a round of C slots,
-block j of a source with c blocks is released at slot floor(j C / c) and due
-by slot ceil((j + 1) C / c); each slot takes the released block that is due
-first.  So at any slot every source is less than one block away from its
-share, and at the end of a round exactly on it.
-
-In the round where a source runs out, its last blocks are spread over the
-whole round; afterwards the others share its slots in proportion.  Every
-document gets one place.  Rounds differ only where a
-source runs out, so the schedule is worked out once for each such change, in
-a table bounded by the number of sources, and looked up by all documents.
+blocks of ``BLOCK_DOCS``, and each block takes one slot.  A source's share of
+the slots grows at exactly its weight; when its blocks run out, the others
+take over its part in proportion.  Block j may be placed once the share has
+passed j blocks and is due when it reaches j + 1; each slot takes the block
+that is due first.  So at any slot, however long the mix is, every source is
+less than one block away from its share.
+
+The order of blocks (not of documents) is worked out one slot after another
+in Spark's driver, ``PART_SLOTS`` at a time, and written as a table that the
+documents are joined to.  Every document gets one place.
 
 Documents without a source form a source of their own.  Rows that repeat an
 id are placed one by one (``mix`` puts them side by side).  An empty table
 stays empty.  Weights of sources that do not occur are ignored; sources
-without a weight, or with one that is not positive, are an error.
+without a weight, or with one that is not positive and finite, are an error.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from heapq import heappop, heappush
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loopsense.llm.words import ragged
 from loopsense.llm.work import WorkFolder
 from loopsense.session import checked_broadcast
 
 BLOCK_DOCS = 16
-ROUND_BLOCKS = 200
+PART_SLOTS = 1 << 20
 # Without weights, a source's share follows its size to this power: 1 keeps the sizes' proportions, 0 levels them.
 SIZE_POWER = 0.5
+# Shares this close to a whole slot count as reaching it.
+_ROUNDING = 1e-6
 
 
 def _numbered(docs: DataFrame, work: WorkFolder) -> DataFrame:
@@ -50,52 +55,57 @@ def _numbered(docs: DataFrame, work: WorkFolder) -> DataFrame:
     return lines.join(checked_broadcast(runs), here).select("doc_id", "source", (F.col("line") + F.col("shift")).alias("number"))
 
 
-def _first_due(blocks: Column, slots: Column) -> Column:
-    """Earliest deadline first over one round: for each slot, the place in ``blocks`` of the source it goes to."""
-
-    def step(state: Column, slot: Column) -> Column:
-        due = F.transform(
-            blocks,
-            lambda n, i: F.when(
-                (F.get(state["done"], i) < n) & (F.floor(F.get(state["done"], i) * slots / n) <= slot),
-                F.struct(F.ceil((F.get(state["done"], i) + 1) * slots / n).alias("due"), i.alias("i")),
-            ),
-        )
-        chosen = F.transform(
-            F.array(F.array_min(due)["i"]),
-            lambda i: F.struct(F.transform(state["done"], lambda n, k: n + (k == i).cast("int")).alias("done"), F.concat(state["order"], F.array(i)).alias("order")),
-        )
-        return F.get(chosen, F.lit(0))
-
-    start = F.struct(F.transform(blocks, lambda n: F.lit(0)).alias("done"), F.expr("cast(array() as array<int>)").alias("order"))
-    return F.aggregate(F.sequence(F.lit(0), slots - 1), start, step, lambda state: state["order"])
-
-
-def _schedule(sources: DataFrame) -> DataFrame:
-    """For every stretch of equal rounds: each source's slots in a round, and the slots before the stretch.
+def _first_due(weights: np.ndarray, blocks: np.ndarray, part_slots: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The source and the block in each slot, earliest deadline first, in parts of ``part_slots`` slots.
 
-    ``sources`` has ``source``, ``quota`` (blocks in a full round) and ``blocks``.
+    Time runs so that each source with blocks left gains its weight per unit.
     """
-    everything = sources.agg(F.sort_array(F.collect_list(F.struct("source", "quota", "blocks"))).alias("all"))  # one element for each source
-    full = F.transform("all", lambda s: F.floor(s["blocks"] / s["quota"]))
-    starts = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0).cast("long")), full, F.transform(full, lambda r: r + 1))))
-    stretch = everything.select("all", F.posexplode(starts).alias("k", "from_round"), starts.alias("starts"))
-    held = F.filter(
-        F.transform("all", lambda s: F.struct(s["source"].alias("source"), F.least(s["quota"], s["blocks"] - F.col("from_round") * s["quota"]).cast("int").alias("n"))),
-        lambda s: s["n"] > 0,
-    )
-    stretch = stretch.withColumn("held", held).where(F.size("held") > 0)
-    stretch = stretch.withColumn("slots", F.aggregate("held", F.lit(0), lambda total, s: total + s["n"]))
-    rounds = F.coalesce(F.get("starts", F.col("k") + 1), F.col("from_round")) - F.col("from_round")
-    before = F.coalesce(F.sum(rounds * F.col("slots")).over(Window.orderBy("from_round").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    stretch = stretch.withColumn("before", before)
-    order = _first_due(F.transform("held", lambda s: s["n"]), F.col("slots"))
-    placed = stretch.select("from_round", "before", "slots", "held", F.posexplode(order).alias("slot", "i")).withColumn("source", F.get("held", F.col("i"))["source"])
-    turn = F.row_number().over(Window.partitionBy("from_round", "source").orderBy("slot")) - 1
-    return placed.select("from_round", "before", "slots", "slot", "source", turn.alias("turn"))
-
-
-def schedule_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_docs: int = BLOCK_DOCS, round_blocks: int = ROUND_BLOCKS) -> DataFrame:
+    ends = blocks / weights
+    order = np.argsort(ends, kind="stable")
+    # Slots filled when each source runs out: its own and earlier ones' blocks, and what the others have gained by then.
+    left = np.append(np.cumsum(weights[order][::-1])[::-1][1:], 0.0)
+    times, slots = np.append(0.0, ends[order]), np.append(0.0, np.cumsum(blocks[order]) + ends[order] * left)
+    total = int(blocks.sum())
+    begun = np.zeros(len(blocks), dtype=np.int64)
+    waiting: list[tuple[int, int, int]] = []
+    for first in range(0, total, part_slots):
+        last = min(total, first + part_slots)
+        until = np.minimum(blocks, np.ceil(weights * np.interp(last, slots, times))).astype(np.int64) if last < total else blocks
+        source = np.repeat(np.arange(len(blocks)), until - begun)
+        block = ragged(begun, until - begun)
+        begun = until
+        release = np.floor(np.interp(block / weights[source], times, slots) + _ROUNDING).astype(np.int64)
+        due = np.ceil(np.interp((block + 1) / weights[source], times, slots) - _ROUNDING).astype(np.int64)
+        by_release = np.argsort(release, kind="stable")
+        coming = zip(*(x[by_release].tolist() for x in (release, due, source, block)), strict=True)
+        following = next(coming, None)
+        placed = []
+        for slot in range(first, last):
+            while following and following[0] <= slot:
+                heappush(waiting, following[1:])
+                following = next(coming, None)
+            placed.append(heappop(waiting)[1:])
+        for rest in (following, *coming):
+            if rest:
+                heappush(waiting, rest[1:])
+        taken = np.array(placed, dtype=np.int64)
+        yield taken[:, 0], taken[:, 1]
+
+
+def _schedule(sources: DataFrame, work: WorkFolder, part_slots: int) -> DataFrame:
+    """``_source``, ``_block`` and ``slot`` of every block; ``sources`` has ``source``, ``weight`` and ``blocks``."""
+    rows = sorted(sources.collect(), key=lambda r: (r["source"] is not None, r["source"] or ""))  # one for each source
+    names = pa.array([r["source"] for r in rows], pa.string())
+    weights, blocks = np.array([r["weight"] for r in rows], dtype=np.float64), np.array([r["blocks"] for r in rows], dtype=np.int64)
+    parts, first = [], 0
+    for source, block in _first_due(weights / weights.sum(), blocks, part_slots):
+        table = pa.table({"_source": names.take(pa.array(source)), "_block": block, "slot": np.arange(first, first + len(block))})
+        parts.append(work.store(sources.sparkSession.createDataFrame(table), f"schedule-{len(parts)}"))
+        first += len(block)
+    return reduce(DataFrame.unionByName, parts) if parts else sources.sparkSession.createDataFrame([], "_source string, _block long, slot long")
+
+
+def schedule_documents(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block_docs: int = BLOCK_DOCS, part_slots: int = PART_SLOTS) -> DataFrame:
     """``doc_id``, ``source``, ``slot`` (its block's place in the mix) and ``position`` (ascending in the mix, with gaps behind short blocks)."""
     spark, work = docs.sparkSession, WorkFolder(docs.sparkSession, "mix")
     numbered = _numbered(docs, work)
@@ -105,23 +115,12 @@ def schedule_documents(docs: DataFrame, weights: Mapping[str | None, float] | No
     else:
         given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "_source string, weight double")
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
-        bad = F.coalesce(F.col("weight") <= 0, F.lit(True)) | F.isnan("weight")
+        bad = F.coalesce(F.col("weight") <= 0, F.lit(True)) | F.isnan("weight") | (F.col("weight") == float("inf"))
         sizes = sizes.withColumn("weight", F.when(bad, F.raise_error(F.concat(F.lit("no positive weight for source "), F.coalesce("source", F.lit("null"))))).otherwise(F.col("weight")))
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy())
-    sources = work.store(
-        sizes.select("source", F.greatest(F.lit(1), F.round(share * round_blocks)).cast("long").alias("quota"), F.ceil(F.col("n") / block_docs).cast("long").alias("blocks")), "sources"
-    )
-    schedule = work.store(_schedule(sources), "schedule")
-    starts = sorted(r["from_round"] for r in schedule.select("from_round").distinct().collect())  # twice the number of sources at most
-    known = sources.select(F.col("source").alias("_source"), "quota")
-
-    block = F.floor(F.col("number") / block_docs)
-    placed = numbered.join(checked_broadcast(known), F.col("source").eqNullSafe(F.col("_source"))).withColumns({"round": F.floor(block / F.col("quota")), "_turn": block % F.col("quota")})
-    placed = placed.withColumn("_from", F.array_max(F.filter(F.array(*map(F.lit, starts)).cast("array<long>"), lambda r: r <= F.col("round")))).drop("_source")
-    plan = schedule.withColumnRenamed("source", "_source")
-    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("_from") == F.col("from_round")) & (F.col("_turn") == F.col("turn"))
-    slot = F.col("before") + (F.col("round") - F.col("from_round")) * F.col("slots") + F.col("slot")
-    return placed.join(checked_broadcast(plan), same).select("doc_id", "source", slot.alias("slot"), (slot * block_docs + F.col("number") % block_docs).alias("position"))
+    plan = _schedule(sizes.select("source", "weight", F.ceil(F.col("n") / block_docs).cast("long").alias("blocks")), work, part_slots)
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.floor(F.col("number") / block_docs) == F.col("_block"))
+    position = F.col("slot") * block_docs + F.col("number") % block_docs
+    return numbered.join(checked_broadcast(plan), same).select("doc_id", "source", "slot", position.alias("position"))
 
 
 def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ def test_mix_keeps_every_source_within_a_block_of_its_share(spark):
     rows = [(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))]
     docs = spark.createDataFrame(rows, "doc_id long, source string")
     weights = {"big": 5.0, "mid": 3.0, "small": 1.0, None: 1.0}
-    placed = mixing.schedule_documents(docs, weights, block_docs=4, round_blocks=10).collect()
+    placed = mixing.schedule_documents(docs, weights, block_docs=4, part_slots=10).collect()
     assert len(placed) == len(rows) == len({r["position"] for r in placed}) == len({r["doc_id"] for r in placed})
     slots = {r["slot"]: r["source"] for r in placed}
     order = [slots[k] for k in range(len(slots))]
@@ -42,6 +42,18 @@ def test_mix_keeps_every_source_within_a_block_of_its_share(spark):
         assert all(abs(seen[s] - t * w / 10) < 1 for s, w in weights.items())
 
 
+def test_mix_holds_uneven_weights_over_a_long_stretch(spark):
+    sizes = {"rare": 9, "third": 2500, "rest": 4000}
+    docs = spark.createDataFrame([(i, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n))], "doc_id long, source string")
+    weights = {"rare": 0.001, "third": 1 / 3, "rest": 1 - 1 / 3 - 0.001}
+    placed = mixing.schedule_documents(docs, weights, block_docs=1).orderBy("slot").collect()
+    assert [r["slot"] for r in placed] == list(range(len(docs.collect())))
+    seen = Counter()
+    for t, row in enumerate(placed[:6000], 1):  # no source runs out before
+        seen[row["source"]] += 1
+        assert all(abs(seen[s] - t * w) < 1 for s, w in weights.items())
+
+
 def test_mix_returns_all_rows_and_columns(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (1, "a", "x"), (None, None, "y"), (2, "", None)], "doc_id long, text string, source string")
     mixed = mixing.mix(docs)
