@@ -1,9 +1,14 @@
 """Replace personal data in texts with made-up values of the same kind, in Spark expressions only.
 
 Found are e-mail addresses, IPv4 addresses, phone numbers with a country
-code, payment card numbers and names behind a title.  A surrogate depends
-only on the secret key and the entity, so the same person stays the same
-person in every text, and keeps the entity's form:
+code, payment card numbers and the words of names.  A name is recognised behind
+a title; its words are then replaced wherever the same text repeats them with a
+capital, with or without the title.  A name that a text never gives a title stays.
+
+A surrogate depends only on the secret key and the entity's normal form: lower
+case, digits without separators, each word of a name by itself.  So the same
+person stays the same person in every text, however they are written, and the
+surrogate keeps the entity's form:
 
 * letters become letters of the same script, case and kind (vowel or
   consonant), digits become digits, everything else stays;
@@ -21,6 +26,8 @@ Null texts stay null and hold no entities.  Repeated rows each get a row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +40,7 @@ PHONE = rf"(?<![\p{{L}}\p{{N}}+])\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)[ .-]?)?\d{{2,
 CARD = rf"{_EDGE_BEFORE}\d(?:[ -]?\d){{12,18}}{_EDGE_AFTER}"
 _TITLES = "Mr|Mrs|Ms|Miss|Herrn?|Frau|Monsieur|Madame|Mme|Mlle|Señora?|Sra?|Господин|Госпожа"
 NAME = rf"{_EDGE_BEFORE}(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}}+){{0,2}}{_EDGE_AFTER}"
-ENTITY = f"{EMAIL}|{IPV4}|{PHONE}|{CARD}|{NAME}"
+ENTITY = f"{EMAIL}|{IPV4}|{PHONE}|{CARD}"
 
 # Characters that may stand for each other.
 ALPHABETS = [
@@ -44,6 +51,11 @@ ALPHABETS = [
 ]
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _draw(digest: Column, i: Column) -> Column:
     """The i-th number from 0 to 65,535 of a hexadecimal digest, which is used over again after 31."""
     return F.conv(F.substring(digest, i % 31 * 4 + 1, F.lit(4)), 16, 10).cast("int")
@@ -74,30 +86,58 @@ def _card(entity: Column, digest: Column) -> Column:
     return F.when(_luhn_sum(entity) % 10 == 0, F.concat(body, check)).otherwise(new)
 
 
+def normal_form(entity: Column) -> Column:
+    """What all spellings of an entity have in common."""
+    return (
+        F.when(F.rlike(entity, F.lit(r"^\d+(\.\d+){3}$")), F.regexp_replace(entity, r"(?<!\d)0+(?=\d)", ""))
+        .when(F.rlike(entity, F.lit(r"^\+?\d[^@\p{L}]*$")), F.regexp_replace(entity, r"[^+\d]", ""))
+        .otherwise(F.lower(entity))
+    )
+
+
+def _with_separators(entity: Column, digits: Column) -> Column:
+    """``entity`` with its digits replaced by ``digits`` in turn."""
+    pieces = F.split(entity, r"\d", -1)
+    return _once(digits, lambda new: F.array_join(F.transform(pieces, lambda piece, i: F.concat(piece, F.substring(new, i + 1, F.lit(1)))), ""))
+
+
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
-    """The replacement of an entity, which depends on nothing but the arguments."""
-    digest = F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), entity), 512)
+    """The replacement of an entity, which depends on nothing but the arguments and is the same for all its spellings."""
+    digest = lambda normal: F.sha2(F.concat_ws("\n", F.lit(key), attempt.cast("string"), normal), 512)
+    return _once(normal_form(entity), lambda normal: _once(digest(normal), lambda drawn: _drawn(entity, normal, drawn, attempt)))
+
+
+def _drawn(entity: Column, normal: Column, digest: Column, attempt: Column) -> Column:
     size = F.char_length(entity)
     top_level = size - F.char_length(F.substring_index(entity, ".", -1)) - 1
-    country = F.char_length(F.regexp_extract(entity, r"^\+(?:1|7|\d{2})", 0))
-    title = F.char_length(F.substring_index(entity, " ", 1))
-    last_letter = lambda i: F.rlike(F.substring(entity, i + 1, F.lit(2)), F.lit(r"^\p{L}(\P{L}|$)"))
+    country = F.char_length(F.regexp_extract(normal, r"^\+(?:1|7|\d{2})", 0))
+    phone = F.substring(_substituted(normal, digest, lambda i: i < country), F.lit(2), F.char_length(normal))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i) % 254 + 1).cast("string")), ".")
-    name = _substituted(entity, digest, lambda i: (i < title) | last_letter(i))
+    name = _substituted(entity, digest, lambda i: i == size - 1)
     # Short names have few others of their form: a redrawn one also gets a longer ending.
-    longer = F.when(attempt > 0, F.concat(name, F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), F.least(attempt, F.lit(100))))).otherwise(name)
+    ending = F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), F.least(attempt, F.lit(100)))
+    ending = F.when((size > 1) & (F.upper(entity) == entity), F.upper(ending)).otherwise(ending)
     return (
         F.when(F.contains(entity, F.lit("@")), _substituted(entity, digest, lambda i: i >= top_level))
-        .when(F.startswith(entity, F.lit("+")), _substituted(entity, digest, lambda i: i < country))
+        .when(F.startswith(entity, F.lit("+")), _with_separators(entity, phone))
         .when(F.rlike(entity, F.lit(r"^\d+(\.\d+){3}$")), address)
-        .when(F.rlike(entity, F.lit(r"^\d")), _card(entity, digest))
-        .otherwise(longer)
+        .when(F.rlike(entity, F.lit(r"^\d")), _with_separators(entity, _card(normal, digest)))
+        .otherwise(F.when(attempt > 0, F.concat(name, ending)).otherwise(name))
     )
 
 
+def _with_pattern(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_pattern``, which finds the entities of each text: those of ``ENTITY`` and the words of its names."""
+    names = F.regexp_extract_all("text", F.lit(NAME), F.lit(0))
+    words = F.flatten(F.transform(names, lambda name: F.split(F.regexp_replace(name, r"^\p{L}+\.? ", ""), "[ -]")))
+    either = F.array_join(F.array_distinct(F.concat(words, F.transform(words, F.upper))), "|")
+    return docs.withColumn("_pattern", F.when(either != "", F.concat(F.lit(f"{ENTITY}|{_EDGE_BEFORE}(?:"), either, F.lit(f"){_EDGE_AFTER}"))).otherwise(F.lit(ENTITY)))
+
+
 def redrawn_entities(docs: DataFrame, key: str, work: WorkFolder) -> DataFrame:
-    """``entity`` and ``attempt`` of those whose first surrogate was taken; usually none."""
-    found = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("entity")).distinct()
+    """``entity`` (in normal form) and ``attempt`` of those whose first surrogate was taken."""
+    found = _with_pattern(docs.select("text")).select(F.explode(F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))).alias("entity"))
+    found = found.select(normal_form(F.col("entity")).alias("entity")).distinct()
     drawn = work.store(found.select("entity", F.lit(0).alias("attempt"), surrogate(F.col("entity"), key, F.lit(0)).alias("surrogate")), "drawn-0")
     number = 0
     while True:
@@ -115,17 +155,18 @@ def redrawn_entities(docs: DataFrame, key: str, work: WorkFolder) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """``docs`` with surrogates in ``text``, and ``n_entities``, the number of replaced places."""
+    """``docs`` with surrogates in ``text``, and ``n_entities``, the number of replaced places (each word of a name is one)."""
     work = WorkFolder(docs.sparkSession, "surrogates")
     redrawn = work.store(redrawn_entities(docs, key, work), "redrawn")
-    entities = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
+    docs = _with_pattern(docs)
+    entities = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
     # Which documents hold a redrawn entity, and which attempts those need.
-    holding = docs.select("doc_id", F.explode(entities).alias("entity")).join(redrawn, "entity").distinct()
+    holding = docs.select("doc_id", F.explode(F.transform(entities, normal_form)).alias("entity")).join(redrawn, "entity").distinct()
     holding = holding.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts"))
     holding = work.store(holding, "holding").withColumnRenamed("doc_id", "_holder")
     found = docs.join(holding, F.col("doc_id").eqNullSafe(F.col("_holder")), "left").drop("_holder").withColumn("_found", entities)
-    between = F.split("text", ENTITY, -1)
-    new = F.transform("_found", lambda e: surrogate(e, key, F.coalesce(F.try_element_at("attempts", e), F.lit(0))))
+    between = F.split("text", F.col("_pattern"), -1)
+    new = F.transform("_found", lambda e: surrogate(e, key, F.coalesce(F.try_element_at("attempts", normal_form(e)), F.lit(0))))
     text = F.array_join(F.transform(between, lambda piece, i: F.concat(piece, F.coalesce(F.get(new, i), F.lit("")))), "")
     text = F.when(F.size("_found") > 0, text).otherwise(F.col("text"))
-    return found.withColumns({"text": text, "n_entities": F.coalesce(F.size("_found"), F.lit(0))}).drop("_found", "attempts")
+    return found.withColumns({"text": text, "n_entities": F.coalesce(F.size("_found"), F.lit(0))}).drop("_found", "_pattern", "attempts")
