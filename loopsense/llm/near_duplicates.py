@@ -6,27 +6,34 @@ similarity of ``MIN_SIMILARITY`` or more; a group is everything reachable by lin
 1. One pass over the texts gives each document the size and a digest of its
    set and ``BANDS * ROWS`` minimum hashes.  Documents with equal sets form a
    class and go on as its smallest id.
-2. Classes that agree in a band are candidates.  In each band only a few
-   leaders are compared with the others, and only across groups that are not
-   yet one; confirmed links merge groups, leaders leave their bands, and the
-   share of leaders grows each round until no band holds two groups with
-   an uncompared pair.  So a band of near copies costs about one comparison
-   for each copy, while no link between two groups is lost.
-3. A candidate pair's signatures are compared batch by batch.  It is dropped
-   as soon as the posterior probability of reaching the similarity falls
-   below ``MISS_PROBABILITY``.
-4. Survivors are confirmed on their full shingle sets.
-
-Words are runs without ASCII white space, A-Z in lower case.  A text of one to
-four words is one shingle; null, empty and blank texts have none, link with
-nothing and are kept.  Documents with a null id are kept, in no group.  Rows
-that repeat an id are one document in a group and each get a row.
+2. Classes that agree in a band are candidates.  A band is led by the class
+   that shares the most bands with others, which in a cloud of copies is one
+   near their common source; the bands of one leader form its neighbourhood.
+3. Every class is compared with its best leader only.  That finds nearly all
+   links at the cost of one comparison for each class.
+4. What is left are classes outside their leader's group.  They are compared
+   with all of the neighbourhood that is not in their group, in blocks of a
+   bounded size, so no link between two groups is missed.  A set travels once
+   for each block, never once for each pair.
+
+Both kinds of comparison go through the signatures batch by batch, drop a
+pair as soon as the posterior probability of reaching the similarity falls
+below ``MISS_PROBABILITY``, and count the common shingles of the survivors.
+
+Words are runs without ASCII white space, A-Z in lower case.  Shingles are
+compared by 64-bit hashes; two different ones are taken as equal with a chance of
+about one in 10^19.  A text of one to four words is one shingle; null, empty and
+blank texts have none, link with nothing and are kept.  Documents with a null id
+are kept, in no group.  Rows that repeat an id are one document in a group and
+each get a row; if their texts differ, the one with the smallest set is compared.
+An empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 from math import lgamma
 
 import numpy as np
@@ -40,13 +47,15 @@ from loopsense.llm.work import WorkFolder
 from loopsense.operators.components import connected_components
 from loopsense.session import checked_broadcast
 
+KEYS = ["n_shingles", "digest_a", "digest_b"]
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 BANDS, ROWS = 40, 5
 BATCH = 20
 MISS_PROBABILITY = 1e-4
-# How much the share of leaders in a band grows from round to round.
-LEADER_GROWTH = 16
+# Most classes and shingles of one block of comparisons, about.
+BLOCK_CLASSES, BLOCK_SHINGLES = 1024, 1 << 21
+_COLUMNS = 4096
 
 _FACTORS = (mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
@@ -73,23 +82,36 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
     return low
 
 
+def _digests(sets: list[np.ndarray]) -> list[pa.Array]:
+    """The size of every set and two hashes of its content."""
+    mixed = [(int(np.bitwise_xor.reduce(mix(s))), int(np.add.reduce(mix(s + np.uint64(1))))) if len(s) else (0, 0) for s in sets]
+    return [pa.array([len(s) for s in sets], pa.int64()), *(pa.array(np.array([d[k] for d in mixed], np.uint64).view(np.int64)) for k in (0, 1))]
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
+    """Size, digests and signature of every document's set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = shingle_sets(part.column("text"))
+                signatures = pa.array([signature(s).tobytes() for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *_digests(sets), signatures], ["doc_id", *KEYS, "signature"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest_a long, digest_b long, signature binary")
+
+
+def _full_sets(docs: DataFrame) -> DataFrame:
+    """The shingles of every document, and one byte of each minimum: enough to tell most unequal ones, and never to miss equal ones."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"))
-                signatures = [signature(s) for s in sets]
-                digest = [(int(np.bitwise_xor.reduce(mix(s))), int(np.add.reduce(mix(s + np.uint64(1))))) if len(s) else (0, 0) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(np.array([d for d, _ in digest], np.uint64).view(np.int64)), pa.array(np.array([d for _, d in digest], np.uint64).view(np.int64)),
-                        pa.array([x.tobytes() for x in signatures], pa.binary()), pa.array([x.astype(np.uint8).tobytes() for x in signatures], pa.binary()),
-                    ],
-                    ["doc_id", "n_shingles", "digest_a", "digest_b", "signature", "short"],
-                )
+                short = pa.array([signature(s).astype(np.uint8).tobytes() for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("id"), *_digests(sets), short, pa.array([s.tobytes() for s in sets], pa.binary())], ["id", *KEYS, "short", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_shingles long, digest_a long, digest_b long, signature binary, short binary")
+    return docs.mapInArrow(run, "id long, n_shingles long, digest_a long, digest_b long, short binary, shingles binary")
 
 
 @cache
@@ -111,52 +133,112 @@ def least_matches(similarity: float, miss: float) -> dict[int, int]:
     return out
 
 
-def _prune(pairs: DataFrame) -> DataFrame:
-    """Drop pairs whose signatures make the similarity all but impossible.
-
-    ``sig_a`` and ``sig_b`` hold one byte of each minimum: enough to tell most unequal ones, and never to miss equal ones.
+def likely_pairs(short: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of the pairs (rows ``a`` and ``b`` of ``short``) may still reach the similarity."""
+    needed = least_matches(MIN_SIMILARITY, MISS_PROBABILITY)
+    left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
+    for done in range(0, BANDS * ROWS, BATCH):
+        part = slice(done, done + BATCH)
+        matches[left] += (short[a[left], part] == short[b[left], part]).sum(axis=1)
+        left = left[matches[left] >= needed[done + BATCH]]
+    return left
+
+
+def common_shingles(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many shingles the sets ``a[i]`` and ``b[i]`` share, as products of 0-1 matrices over a stretch of shingles at a time."""
+    rows, columns = np.unique(a), np.unique(b)
+    used = np.union1d(rows, columns)
+    owner = np.repeat(np.arange(len(used)), [len(sets[k]) for k in used])
+    codes, counts = np.unique(np.concatenate([sets[k] for k in used]), return_inverse=True, return_counts=True)[1:]
+    shared = counts > 1
+    owner, codes = owner[shared[codes]], (np.cumsum(shared) - 1)[codes[shared[codes]]]
+    order = np.argsort(codes, kind="stable")
+    owner, codes = owner[order], codes[order]
+    total = np.zeros((len(rows), len(columns)), dtype=np.float64)
+    at_row, at_column = np.searchsorted(used, rows), np.searchsorted(used, columns)
+    for first in range(0, int(shared.sum()), _COLUMNS):
+        low, high = np.searchsorted(codes, [first, first + _COLUMNS])
+        held = np.zeros((len(used), min(_COLUMNS, int(shared.sum()) - first)), dtype=np.float32)
+        held[owner[low:high], codes[low:high] - first] = 1
+        total += held[at_row] @ held[at_column].T
+    return total[np.searchsorted(rows, a), np.searchsorted(columns, b)].astype(np.int64)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Neighbouring rows with equal keys, also across batches."""
+    held, last = [], None
+    for batch in batches:
+        key = np.column_stack([batch.column(k).to_numpy() for k in keys])
+        borders = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1).tolist(), len(key)]
+        for first, end in pairwise(borders if len(key) else []):
+            if held and (key[first] != last).any():
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            held.append(batch.slice(first, end - first))
+            last = key[first]
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _forest(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The pairs that connect something not yet connected."""
+    root: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while root.get(x, x) != x:
+            root[x] = root.get(root[x], root[x])
+            x = root[x]
+        return x
+
+    for x, y in np.unique(np.column_stack([np.minimum(a, b), np.maximum(a, b)]), axis=0).tolist():
+        x, y = top(x), top(y)
+        if x != y:
+            root[max(x, y)] = min(x, y)
+            yield x, y
+
+
+def _compare(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (``src``, ``dst``) between groups, from comparing probes with all others of their leader's neighbourhood.
+
+    ``members`` holds ``leader``, ``id``, ``group`` and ``probe``.  Each pair meets in one block: blocks are numbered by a
+    slice of the probes and a slice of all members.
     """
+    members = members.join(sets, "id")
+    slices_of = lambda picked: F.greatest(
+        F.ceil(F.count(F.when(picked, 1)) / BLOCK_CLASSES), F.ceil(F.sum(F.when(picked, F.col("n_shingles"))) / BLOCK_SHINGLES)
+    )
+    sizes = members.groupBy("leader").agg(slices_of(F.col("probe")).alias("n_probes"), slices_of(F.lit(True)).alias("n_all")).where("n_probes > 0")
+    place = lambda n: F.pmod(F.xxhash64("id"), F.col(n))
+    spread = lambda n, make: F.transform(F.sequence(F.lit(0).cast("long"), F.col(n) - 1), make)
+    pair = lambda i, j: F.struct(i.cast("long").alias("i"), j.cast("long").alias("j"))
+    blocks = F.array_distinct(F.concat(
+        spread("n_probes", lambda i: pair(i, place("n_all"))),
+        F.when(F.col("probe"), spread("n_all", lambda j: pair(place("n_probes"), j))).otherwise(F.array().cast("array<struct<i:bigint,j:bigint>>")),
+    ))
+    rows = members.join(sizes, "leader").withColumns({"block": F.explode(blocks), "own_i": place("n_probes"), "own_j": place("n_all")})
+    rows = rows.select("leader", "block.i", "block.j", "own_i", "own_j", "id", "group", "probe", "n_shingles", "short", "shingles")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        needed = least_matches(MIN_SIMILARITY, MISS_PROBABILITY)
-        width = BANDS * ROWS
-        for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, width) for c in ("sig_a", "sig_b"))
-            left, matches = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
-            for done in range(0, width, BATCH):
-                matches[left] += (a[left, done : done + BATCH] == b[left, done : done + BATCH]).sum(axis=1)
-                left = left[matches[left] >= needed[done + BATCH]]
-            kept = pa.array(left)
-            yield pa.RecordBatch.from_arrays([batch.column("a").take(kept), batch.column("b").take(kept)], ["a", "b"])
-
-    return pairs.select("a", "b", "sig_a", "sig_b").mapInArrow(run, "a long, b long")
-
-
-def _full_sets(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                sets = pa.array([s.tobytes() for s in shingle_sets(part.column("text"))], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), sets], ["id", "shingles"])
-
-    return docs.mapInArrow(run, "id long, shingles binary")
-
-
-def _confirm(pairs: DataFrame) -> DataFrame:
-    """Pairs (with ``set_a``, ``set_b``) that reach the similarity exactly."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for i, (x, y) in enumerate(zip(batch.column("set_a"), batch.column("set_b"), strict=True)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                if common >= MIN_SIMILARITY * (len(x) + len(y) - common):
-                    kept.append(i)
-            kept = pa.array(kept, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("a").take(kept), batch.column("b").take(kept)], ["src", "dst"])
-
-    return pairs.select("a", "b", "set_a", "set_b").mapInArrow(run, "src long, dst long")
+        for block in _runs(batches, ["leader", "i", "j"]):
+            i, j, own_i, own_j, ids, group, probe, n = (block.column(c).to_numpy() for c in ("i", "j", "own_i", "own_j", "id", "group", "probe", "n_shingles"))
+            a, b = np.flatnonzero(probe & (own_i == i)), np.flatnonzero(own_j == j)
+            # Two probes meet twice; the smaller id looks at the larger.
+            wanted = (group[a][:, None] != group[b]) & (np.minimum(n[a][:, None], n[b]) >= MIN_SIMILARITY * np.maximum(n[a][:, None], n[b]))
+            at = np.nonzero(wanted & ~(probe[b] & (ids[b] < ids[a][:, None])))
+            a, b = a[at[0]], b[at[1]]
+            short = np.frombuffer(b"".join(block.column("short").to_pylist()), dtype=np.uint8).reshape(-1, BANDS * ROWS)
+            left = likely_pairs(short, a, b)
+            if not len(left):
+                continue
+            a, b = a[left], b[left]
+            sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in block.column("shingles")]
+            common = common_shingles(sets, a, b)
+            linked = common >= MIN_SIMILARITY * (n[a] + n[b] - common)
+            found = list(_forest(group[a[linked]], group[b[linked]]))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["src", "dst"])
+
+    keys = ["leader", "i", "j"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "src long, dst long")
 
 
 def _merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
@@ -169,64 +251,56 @@ def _merge_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` (smallest id of the group) and ``kept`` (it is that document)."""
-    spark = docs.sparkSession
-    work = WorkFolder(spark, "near-duplicates")
+    work = WorkFolder(docs.sparkSession, "near-duplicates")
     sketches = work.store(_sketches(docs), "sketches")
-    keys = ["digest_a", "digest_b", "n_shingles"]
-    classes = work.store(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(keys).agg(F.min("doc_id").alias("id")), "classes")
-    # One row for each class; a repeated id appears once, whichever of its texts comes first.
-    leads = work.store(
-        sketches.join(classes, [*[sketches[k] == classes[k] for k in keys], sketches["doc_id"] == classes["id"]], "left_semi")
-        .select(F.col("doc_id").alias("id"), "signature", "short", "n_shingles").dropDuplicates(["id", "n_shingles"]),
-        "leads",
-    )
+    classes = work.store(sketches.where("n_shingles > 0 and doc_id is not null").groupBy(KEYS).agg(F.min("doc_id").alias("id")), "classes")
+    leads = classes.groupBy("id").agg(F.min(F.struct(*KEYS)).alias("key")).select("id", "key.*")
+    signed = sketches.withColumnRenamed("doc_id", "id").join(leads, ["id", *KEYS], "left_semi").select("id", "signature").dropDuplicates(["id"])
+
     width = 4 * ROWS
     band = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.substring("signature", k * width + 1, F.lit(width))))
-    banded = leads.select("id", F.col("n_shingles").alias("n"), F.explode(band).alias("band"))
-    shared = banded.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
+    banded = work.store(signed.select("id", F.explode(band).alias("band")), "banded")
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     bands = work.store(banded.join(shared, "band"), "bands")
-
-    groups = spark.createDataFrame([], "id long, root long")
-    sets = work.store(spark.createDataFrame([], "id long, shingles binary"), "sets")
-    compared = work.store(spark.createDataFrame([], "a long, b long"), "compared")
-    number = 0
-    while True:
-        grouped = bands.join(groups, "id", "left").select("id", "n", "band", F.coalesce("root", "id").alias("group"))
-        still_open = grouped.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("low"), F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 < g2")
-        members = work.store(grouped.join(still_open.select("band", "size", "low"), "band"), f"members-{number}")
-        if members.isEmpty():
-            break
-        # The order of leaders is the same in all bands, so documents that share many bands are compared once.
-        rank = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) * F.col("size")
-        leader = (F.col("id") == F.col("low")) | (rank < (LEADER_GROWTH**number - 1) * (1 << 30))
-        leaders = members.where(leader).select("band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"))
-        like_sized = F.least("n", "n_a") >= MIN_SIMILARITY * F.greatest("n", "n_a")
-        pairs = members.join(leaders, "band").where((F.col("group") != F.col("group_a")) & like_sized)
-        pairs = pairs.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
-        pairs = work.store(pairs, f"pairs-{number}")
-        compared = compared.unionByName(pairs)
-        side = leads.select("id", "short")
-        signed = pairs.join(side.toDF("a", "sig_a"), "a").join(side.toDF("b", "sig_b"), "b")
-        likely = work.store(_prune(signed), f"likely-{number}")
-        ids = work.store(likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct().join(sets, F.col("doc_id") == F.col("id"), "left_anti"), f"ids-{number}")
-        if not ids.isEmpty():
-            texts = docs.select(F.col("doc_id").cast("long"), "text").join(checked_broadcast(ids), "doc_id", "left_semi")
-            sets = sets.unionByName(work.store(_full_sets(texts).dropDuplicates(["id"]), f"sets-{number}"))
-        found = work.store(_confirm(likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")), f"links-{number}")
-        if not found.isEmpty():
-            groups = work.store(_merge_groups(groups, found), f"groups-{number}")
-        bands = members.where(~leader).select("id", "n", "band")
-        number += 1
+    work.drop("banded")
+
+    # The place of a class among leaders: how many classes its bands hold; of equals, the smaller id.
+    ranks = bands.groupBy("id").agg(F.struct(F.sum("size").alias("met"), (-F.col("id")).alias("last")).alias("rank"))
+    ranked = work.store(bands.join(ranks, "id").select("band", "id", "rank"), "ranked")
+    leaders = ranked.groupBy("band").agg(F.max("rank").alias("top"))
+    near = ranked.join(leaders, "band").groupBy("id").agg(F.collect_set("top").alias("tops"))
+    others = F.filter("tops", lambda top: top["last"] != -F.col("id"))
+    near = near.select("id", F.explode("tops").alias("top"), F.array_max(others).alias("best"))
+    near = work.store(near.select("id", (-F.col("top.last")).alias("leader"), F.coalesce(F.col("top") == F.col("best"), F.lit(False)).alias("first")), "near")
+
+    wanted = checked_broadcast(near.select("id").distinct())
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
+    sets = work.store(_full_sets(texts).join(leads, ["id", *KEYS], "left_semi").select("id", "n_shingles", "short", "shingles").dropDuplicates(["id"]), "sets")
+
+    first = near.where("first").select("leader", "id", F.lit(False).alias("probe"))
+    stars = first.unionByName(first.select("leader", F.col("leader").alias("id"), F.lit(True).alias("probe")).distinct())
+    links = work.store(_compare(stars.withColumn("group", F.col("id")), sets), "links")
+    groups = work.store(connected_components(links).select("id", "root"), "groups")
+
+    grouped = near.join(groups, "id", "left").withColumn("group", F.coalesce("root", "id")).drop("root")
+    heads = groups.select(F.col("id").alias("leader"), F.col("root").alias("head"))
+    grouped = work.store(grouped.join(heads, "leader", "left").withColumn("probe", F.col("group") != F.coalesce("head", "leader")).drop("head"), "grouped")
+    # Two classes that have met already need no second look.
+    still_open = grouped.groupBy("leader").agg(F.max("probe").alias("any"), (F.max("first") & (F.count(F.lit(1)) == 2)).alias("met")).where("any and not met")
+    rest = grouped.join(still_open.select("leader"), "leader", "left_semi").select("leader", "id", "group", "probe")
+    more = work.store(_compare(rest, sets), "more-links")
+    if not more.isEmpty():
+        groups = work.store(_merge_groups(groups, more), "merged-groups")
 
     lead = classes.join(groups, "id", "left").withColumn("id", F.coalesce("root", "id")).drop("root")
     group = F.coalesce(F.col("id"), F.col("doc_id"))
-    return sketches.drop("signature", "short").join(lead, keys, "left").select(
+    return sketches.drop("signature").join(lead, KEYS, "left").select(
         "doc_id", "n_shingles", group.alias("component_id"), F.coalesce(group == F.col("doc_id"), F.lit(True)).alias("kept")
     )
 
 
 def remove_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, all columns kept; repeated rows of the kept document are dropped too."""
+    """One document of each group, with all its rows and columns."""
     groups = near_duplicate_groups(docs)
     extra = groups.where("not kept").select("doc_id").distinct()
     extra = WorkFolder(docs.sparkSession, "duplicates").store(extra, "ids")
