@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loopsense.llm import decontamination, mixing, near_duplicates, near_vectors, quality, surrogates, token_blocks, token_counts, toxicity
+from loopsense.llm import decontamination, exact_duplicates, filter_audit, mixing, near_duplicates, near_vectors, quality, surrogates, token_blocks, token_counts, toxicity
 from loopsense.llm.work import WorkFolder
 
 
@@ -79,3 +79,13 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the personal data in all documents; a real run passes a secret key of its own."""
     return surrogates.replace_personal_data(_table(spark, data_dir, "documents").select("doc_id", "text"), key="documents")
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose texts are the same but for the case of A-Z."""
+    return exact_duplicates.exact_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit five text filters in all their orders, for each language."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
