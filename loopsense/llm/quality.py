@@ -16,8 +16,10 @@ score is the share of good labels (0.5 without any).  Repeated rows each get a r
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
@@ -92,12 +94,15 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
     order = F.xxhash64("doc_id")
     chosen = [labels.where(F.col("quality") == q).orderBy(order, "doc_id").limit(2 * n) for q, n in ((0, MAX_BAD), (1, MAX_GOOD))]
     sample = chosen[0].unionByName(chosen[1]).withColumn("half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)))
-    texts = docs.join(F.broadcast(sample), "doc_id").select("text", "quality", "half")  # a bounded sample
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "quality", "half")  # a bounded sample
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = text_buffer(batch.column("text"))
-            found = [(q.as_py(), data[at : min(b, at + PIECE)].tobytes()) for q, a, b in zip(batch.column("quality"), bounds[:-1], bounds[1:], strict=True) for at in range(a, min(b, a + _PIECES_OF_A_TEXT * PIECE), PIECE)]
+            found = []
+            for quality, first, last in zip(batch.column("quality").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                cut = [data[at : min(last, at + PIECE)].tobytes() for at in range(first, last, PIECE)]
+                found += [(quality, piece) for piece in nsmallest(_PIECES_OF_A_TEXT, cut, key=zlib.crc32)]
             yield pa.RecordBatch.from_arrays([pa.array([q for q, _ in found], pa.int32()), pa.array([p for _, p in found], pa.binary())], ["quality", "piece"])
 
     learned = texts.where("half = 0").mapInArrow(pieces, "quality int, piece binary").distinct().orderBy("quality", F.xxhash64("piece")).collect()

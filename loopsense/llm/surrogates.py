@@ -20,8 +20,11 @@ surrogate keeps the entity's form:
 Distinctness is checked over all texts: if two entities got the same
 surrogate, or one got another's real value, they are drawn again.  The few
 redrawn entities are kept in a table and joined to the documents that hold them.
+Every redraw of a name, address or phone number adds a character, so free ones never run out.
 
-Null texts stay null and hold no entities.  Repeated rows each get a row.
+Null texts stay null and hold no entities.  Repeated rows each get a row.  An
+empty table gives no rows.  A column ``n_entities`` is replaced; names that
+begin with an underscore are taken.
 """
 
 from __future__ import annotations
@@ -43,12 +46,16 @@ NAME = rf"{_EDGE_BEFORE}(?:{_TITLES})\.? \p{{Lu}}\p{{Ll}}+(?:[ -]\p{{Lu}}\p{{Ll}
 ENTITY = f"{EMAIL}|{IPV4}|{PHONE}|{CARD}"
 
 # Characters that may stand for each other.
+_SMALL, _CAPITAL, _DIGITS = "bcdfghjklmnpqrstvwxyz", "BCDFGHJKLMNPQRSTVWXYZ", "0123456789"
 ALPHABETS = [
-    "0123456789",
-    "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
+    _DIGITS, "aeiou", _SMALL, "AEIOU", _CAPITAL,
     "àáâäèéêëìíîïòóôöùúûü", "ÀÁÂÄÈÉÊËÌÍÎÏÒÓÔÖÙÚÛÜ",
     "аеиоуыэюя", "бвгджзклмнпрстфхцчшщ", "АЕИОУЫЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
+    "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ", "ΑΕΗΙΟΥΩ", "ΆΈΉΊΌΎΏ", "ΒΓΔΖΘΚΛΜΝΞΠΡΣΤΦΧΨ",
 ]
+# The same for scripts with many letters or a single case, as first and last character: Han, Hangul, the two kana,
+# Arabic (two stretches) and its digits, Hebrew, Devanagari, Thai, Georgian and Armenian (two cases).
+RANGES = ["一龥", "가힣", "ぁゖ", "ァヺ", "ءغ", "في", "٠٩", "את", "कह", "กฮ", "აჰ", "աֆ", "ԱՖ"]
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -61,13 +68,23 @@ def _draw(digest: Column, i: Column) -> Column:
     return F.conv(F.substring(digest, i % 31 * 4 + 1, F.lit(4)), 16, 10).cast("int")
 
 
+def _character(code: Column) -> Column:
+    return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+
 def _substituted(entity: Column, digest: Column, kept: Column) -> Column:
-    """Every character replaced by one of its alphabet, except at positions (from 0) for which ``kept`` is true."""
+    """Every letter and digit replaced by one of its alphabet, except at positions (from 0) for which ``kept`` is true.
+
+    Letters of other scripts become Latin ones.
+    """
 
     def one(char: Column, i: Column) -> Column:
-        new = char
-        for letters in ALPHABETS:
-            new = F.when(F.contains(F.lit(letters), char), F.substring(F.lit(letters), _draw(digest, i) % len(letters) + 1, F.lit(1))).otherwise(new)
+        pick = lambda letters: F.substring(F.lit(letters), _draw(digest, i) % len(letters) + 1, F.lit(1))
+        new = F.when(F.rlike(char, F.lit(r"\p{Lu}")), pick(_CAPITAL)).when(F.rlike(char, F.lit(r"\p{L}")), pick(_SMALL)).when(F.rlike(char, F.lit(r"\p{N}")), pick(_DIGITS)).otherwise(char)
+        for first, last in reversed(RANGES):
+            new = F.when(char.between(first, last), _character(_draw(digest, i) % (ord(last) - ord(first) + 1) + ord(first))).otherwise(new)
+        for letters in reversed(ALPHABETS):
+            new = F.when(F.contains(F.lit(letters), char), pick(letters)).otherwise(new)
         return F.when(kept(i), char).otherwise(new)
 
     return F.array_join(F.transform(F.split(entity, ""), one), "")
@@ -108,21 +125,29 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
 
 
 def _drawn(entity: Column, normal: Column, digest: Column, attempt: Column) -> Column:
+    """The surrogate; a redrawn name, address or phone number also gets longer, because short ones have few others of their form."""
     size = F.char_length(entity)
     top_level = size - F.char_length(F.substring_index(entity, ".", -1)) - 1
+    more = F.least(attempt, F.lit(100))
+    letters = F.substring(F.translate(digest, _DIGITS, "ghijklmnop"), F.lit(1), more)
+    mail = _substituted(entity, digest, lambda i: i >= top_level)
+    mail = F.concat(F.substring_index(mail, "@", 1), letters, F.lit("@"), F.substring_index(mail, "@", -1))
+
     country = F.char_length(F.regexp_extract(normal, r"^\+(?:1|7|\d{2})", 0))
     phone = F.substring(_substituted(normal, digest, lambda i: i < country), F.lit(2), F.char_length(normal))
+    digits = F.substring(F.translate(digest, "abcdef", "012345"), F.lit(1), F.greatest(F.lit(0), more - 4))
     address = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: (_draw(digest, i) % 254 + 1).cast("string")), ".")
-    name = _substituted(entity, digest, lambda i: i == size - 1)
-    # Short names have few others of their form: a redrawn one also gets a longer ending.
-    ending = F.substring(F.translate(digest, "0123456789", "ghijklmnop"), F.lit(1), F.least(attempt, F.lit(100)))
-    ending = F.when((size > 1) & (F.upper(entity) == entity), F.upper(ending)).otherwise(ending)
+
+    # New letters of a name stand before its last one and are like the one before that.
+    body, last = F.substring(entity, F.lit(1), size - 1), F.substring(entity, size, F.lit(1))
+    longer = F.concat(body, F.repeat(F.substring(entity, F.greatest(F.lit(1), size - 1), F.lit(1)), more))
+    name = F.concat(_substituted(longer, digest, lambda i: F.lit(False)), last)
     return (
-        F.when(F.contains(entity, F.lit("@")), _substituted(entity, digest, lambda i: i >= top_level))
-        .when(F.startswith(entity, F.lit("+")), _with_separators(entity, phone))
+        F.when(F.contains(entity, F.lit("@")), mail)
+        .when(F.startswith(entity, F.lit("+")), F.concat(_with_separators(entity, phone), digits))
         .when(F.rlike(entity, F.lit(r"^\d+(\.\d+){3}$")), address)
         .when(F.rlike(entity, F.lit(r"^\d")), _with_separators(entity, _card(normal, digest)))
-        .otherwise(F.when(attempt > 0, F.concat(name, ending)).otherwise(name))
+        .otherwise(name)
     )
 
 
@@ -162,11 +187,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     entities = F.regexp_extract_all("text", F.col("_pattern"), F.lit(0))
     # Which documents hold a redrawn entity, and which attempts those need.
     holding = docs.select("doc_id", F.explode(F.transform(entities, normal_form)).alias("entity")).join(redrawn, "entity").distinct()
-    holding = holding.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("attempts"))
+    holding = holding.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts"))
     holding = work.store(holding, "holding").withColumnRenamed("doc_id", "_holder")
     found = docs.join(holding, F.col("doc_id").eqNullSafe(F.col("_holder")), "left").drop("_holder").withColumn("_found", entities)
     between = F.split("text", F.col("_pattern"), -1)
-    new = F.transform("_found", lambda e: surrogate(e, key, F.coalesce(F.try_element_at("attempts", normal_form(e)), F.lit(0))))
+    new = F.transform("_found", lambda e: surrogate(e, key, F.coalesce(F.try_element_at("_attempts", normal_form(e)), F.lit(0))))
     text = F.array_join(F.transform(between, lambda piece, i: F.concat(piece, F.coalesce(F.get(new, i), F.lit("")))), "")
     text = F.when(F.size("_found") > 0, text).otherwise(F.col("text"))
-    return found.withColumns({"text": text, "n_entities": F.coalesce(F.size("_found"), F.lit(0))}).drop("_found", "_pattern", "attempts")
+    return found.withColumns({"text": text, "n_entities": F.coalesce(F.size("_found"), F.lit(0))}).drop("_found", "_pattern", "_attempts")
