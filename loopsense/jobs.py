@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from loopsense import session
 from loopsense.functions.calendar import epoch_millis
-from loopsense.operators import export, labeling, models, quality, sequences, sites, stats
+from loopsense.operators import export, feature_power, labeling, limit_proposals, models, quality, sequences, sites, stats
 from loopsense.operators import limits as limit_ops
-from loopsense.plans import feed_export, requests, restartable, training
+from loopsense.plans import change_log, feed_export, forecast, requests, restartable, training
 from loopsense.sources import feed, tables
 
 # Request used by the feature-subset export: any order and repeats resolve
@@ -467,3 +467,29 @@ def jam_share_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed file: lines, skipped lines, good lines and quarantined lines."""
     return feed.feed_file_quality(tables.read_reading_lines(spark, data_dir))
+
+
+# --- following corrections, forecasts, choosing features and limits -------------------------
+
+def training_set_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, the training lines to add and to take back; each day is written as an output of its own."""
+    folder = session.new_work_dir(spark, "change-log")
+    change_log.append_changes(spark, _readings(spark, data_dir), _limits(spark, data_dir), folder)
+    return change_log.read_changes(spark, folder)
+
+
+def jam_forecast_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training lines labelled with whether the sensor jams within the next hour, written as text and read back."""
+    folder = session.new_work_dir(spark, "forecast-set")
+    return spark.read.text(forecast.export_forecast_set(spark, _readings(spark, data_dir), _limits(spark, data_dir), folder))
+
+
+def feature_predictive_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature alone, learned on 2009-2013, predicts the jams of 2014."""
+    return feature_power.feature_predictive_power(reading_features(spark, data_dir))
+
+
+def sensor_limit_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A maximum velocity for every sensor without a usable one."""
+    sensors = _sensors(spark, data_dir)
+    return limit_proposals.sensor_limit_proposals(_readings(spark, data_dir), _limits(spark, data_dir), sensors, sites.sensor_site_groups(sensors))

@@ -46,6 +46,15 @@ def dedup_readings(readings: DataFrame) -> DataFrame:
     return readings.select(*READINGS_COLUMNS).dropDuplicates()
 
 
+def distinct_readings(readings: DataFrame) -> DataFrame:
+    """One row per group of identical readings, printed as they came: grouping alone would turn a temperature of -0.0 into 0.0."""
+    doubles = [f.name for f in readings.schema if f.name in READINGS_COLUMNS and f.dataType.typeName() == "double"]
+    negative = [F.when((F.col(c) == 0) & (F.col(c).cast("string") == "-0.0"), 1 << k).otherwise(0) for k, c in enumerate(doubles)]
+    found = readings.groupBy(*READINGS_COLUMNS).agg(F.bit_or(sum(negative, F.lit(0))).alias("_negative"))
+    signed = {c: F.when(F.col("_negative").bitwiseAND(1 << k) > 0, F.lit(-0.0)).otherwise(F.col(c)) for k, c in enumerate(doubles)}
+    return found.withColumns(signed).select(*READINGS_COLUMNS)
+
+
 def latest_reading_version(readings: DataFrame) -> DataFrame:
     """For each (sensor_id, ts) the rows with the greatest ``received_at``, each distinct row once.
 
@@ -54,7 +63,7 @@ def latest_reading_version(readings: DataFrame) -> DataFrame:
     (sensor_id, ts) then only sees distinct versions (corrections).
     Arrival order does not matter.
     """
-    distinct = readings.where(F.col("ts").isNotNull()).select(*READINGS_COLUMNS).dropDuplicates()
+    distinct = distinct_readings(readings.where(F.col("ts").isNotNull()))
     newest = F.max("received_at").over(Window.partitionBy("sensor_id", "ts"))
     return distinct.withColumn("_newest", newest).where(F.col("received_at") == F.col("_newest")).drop("_newest")
 

@@ -97,6 +97,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path``, in order; none if it does not exist."""
+    fs, jpath = hadoop_fs(spark, path)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(jpath) if entry.isDirectory()) if fs.exists(jpath) else []
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file (overwriting); used for progress and completion markers."""
     fs, jpath = hadoop_fs(spark, path)
