@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from loopsense import session
 from loopsense.functions.calendar import epoch_millis
-from loopsense.operators import export, feature_power, labeling, limit_proposals, models, quality, sequences, sites, stats
+from loopsense.operators import export, feature_power, labeling, limit_proposals, models, quality, sequences, sites, stats, unusual_days, weather
 from loopsense.operators import limits as limit_ops
-from loopsense.plans import change_log, feed_export, forecast, requests, restartable, training
+from loopsense.plans import change_log, feed_export, forecast, requests, restartable, scaled_sets, training
 from loopsense.sources import feed, tables
 
 # Request used by the feature-subset export: any order and repeats resolve
@@ -493,3 +493,21 @@ def sensor_limit_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A maximum velocity for every sensor without a usable one."""
     sensors = _sensors(spark, data_dir)
     return limit_proposals.sensor_limit_proposals(_readings(spark, data_dir), _limits(spark, data_dir), sensors, sites.sensor_site_groups(sensors))
+
+
+def readings_with_filled_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading, with missing rain and temperature filled from nearby sensors' latest reports."""
+    return weather.fill_weather(_readings(spark, data_dir), _sensors(spark, data_dir))
+
+
+def unusual_traffic_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far its jams exceed or fall short of the usual ones."""
+    return unusual_days.unusual_traffic_days(_examples(spark, data_dir))
+
+
+def scaled_training_and_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scaled training lines of 2009-2013 and test lines of 2014, written as text and read back."""
+    folder = session.new_work_dir(spark, "scaled-sets")
+    paths = scaled_sets.export_scaled_sets(spark, _readings(spark, data_dir), _limits(spark, data_dir), folder)
+    train, test = (spark.read.text(paths[name]).select(F.lit(name).alias("set_name"), "value") for name in scaled_sets.SETS)
+    return train.unionByName(test)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loopsense import session
 from loopsense.operators import feature_power, limit_proposals, quality, sites
-from loopsense.plans import change_log, forecast, training
+from loopsense.plans import change_log, forecast, scaled_sets, training
 from tests.fixtures import limits_df, readings_df
 
 START = datetime(2012, 3, 5, 6)
@@ -127,3 +127,21 @@ def test_limit_proposals_by_hand(spark):
     assert {r["sensor_id"]: (r["v85"], r["site_limits"], r["proposed_limit"]) for r in found} == {
         1: (17.0, [], 50.0), 2: (55.0, [50.0, 60.0], 50.0), 3: (None, [50.0, 60.0], 50.0), 4: (70.0, [], 60.0), 8: (None, [], None), 9: (65.0, [], 60.0),
     }
+
+
+def test_scaled_sets_by_hand(spark, scratch):
+    odd = [(2012, 0.0), (2013, 8.0), (2013, None), (2013, float("nan")), (2014, 12.0), (2014, -0.0), (2014, float("inf"))]
+    rows = [_reading(182, START.replace(year=y, minute=i), 20.0, temperature=t) for i, (y, t) in enumerate(odd)]
+    readings, limits = readings_df(spark, rows), limits_df(spark, [(182, 100.0)])
+    paths = scaled_sets.export_scaled_sets(spark, readings, limits, f"{scratch}/sets", features=["temperature", "year", "sensor_id"])
+    lines = {name: sorted(r["value"] for r in spark.read.text(paths[name]).collect()) for name in scaled_sets.SETS}
+    assert lines["train"] == ["0 1:0.0 2:0.0 3:0.0", "0 1:0.0 2:1.0", "0 1:0.0 2:1.0", "0 1:0.0 2:1.0 3:1.0"]
+    assert lines["test"] == ["0 1:0.0 2:2.0", "0 1:0.0 2:2.0 3:0.0", "0 1:0.0 2:2.0 3:1.5"]
+    bounds = {r["feature"]: (r["lo"], r["hi"]) for r in spark.read.parquet(paths["bounds"]).collect()}
+    assert bounds == {"temperature": (0.0, 8.0), "year": (2012.0, 2013.0), "sensor_id": (182.0, 182.0)}
+    with pytest.raises(FileExistsError):
+        scaled_sets.export_scaled_sets(spark, readings, limits, f"{scratch}/sets")
+    with pytest.raises(ValueError):
+        scaled_sets.export_scaled_sets(spark, readings, limits, f"{scratch}/new", features=["speed"])
+    nothing = scaled_sets.export_scaled_sets(spark, readings.limit(0), limits, f"{scratch}/none")
+    assert spark.read.text(nothing["train"]).count() == spark.read.text(nothing["test"]).count() == 0
