@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loopsense import session
 from loopsense.functions.calendar import epoch_millis
-from loopsense.operators import export, feature_power, labeling, limit_proposals, models, quality, sequences, sites, stats, unusual_days, weather
+from loopsense.operators import change_points, export, feature_power, jam_spread, labeling, limit_proposals, models, quality, sequences, sites, stats, unusual_days, weather
 from loopsense.operators import limits as limit_ops
 from loopsense.plans import change_log, feed_export, forecast, requests, restartable, scaled_sets, training
 from loopsense.sources import feed, tables
@@ -511,3 +511,14 @@ def scaled_training_and_test_sets(spark: SparkSession, data_dir: str) -> DataFra
     paths = scaled_sets.export_scaled_sets(spark, _readings(spark, data_dir), _limits(spark, data_dir), folder)
     train, test = (spark.read.text(paths[name]).select(F.lit(name).alias("set_name"), "value") for name in scaled_sets.SETS)
     return train.unionByName(test)
+
+
+def speed_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the stretches of days between lasting shifts of its speed level."""
+    return change_points.speed_change_points(_readings(spark, data_dir))
+
+
+def jam_spread_between_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a site is jammed up to an hour after a neighbouring one was."""
+    sensors = _sensors(spark, data_dir)
+    return jam_spread.jam_spread_between_sites(_examples(spark, data_dir), sensors, sites.sensor_site_groups(sensors))
