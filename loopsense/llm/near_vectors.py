@@ -7,15 +7,17 @@
 3. Each cell's task builds the graph of :mod:`loopsense.llm.vector_graph`,
    searches it for the vectors at home there, and confirms what it finds in
    double precision.  It returns counts and one link for each vector to its
-   group's smallest id in the cell, never the pairs.
+   group's smallest id in the cell, never the pairs.  A link counts for both
+   ends: for the found vector too where its own home does not hold the other one.
 4. A cell with more than ``MAX_TASK`` vectors is cut into blocks, and every
    two blocks meet in a task of their own, so memory stays bounded.
 5. Links across cells are joined to components, and recall is measured on up
    to ``AUDITED`` vectors by comparing them with all others.
 
 Vectors that are null, zero, or hold null or non-finite components, and those
-without a label, link with nothing.  Vectors of different lengths are never
-compared.  Rows that repeat an id are linked as vectors of their own.
+without a label or an id, link with nothing.  Vectors of different lengths are
+never compared.  Rows that repeat an id each get a row and link by their own
+vector.  An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from pyspark.sql import functions as F
 from loopsense.llm import vector_graph
 from loopsense.llm.work import WorkFolder
 from loopsense.operators.components import connected_components
+from loopsense.session import checked_broadcast
 
 MIN_COSINE = 0.93
 CELL = 250
@@ -40,24 +43,27 @@ MAX_PIVOTS = 1 << 16
 PIVOT_COSINE = 0.8
 MAX_TASK = 12_000
 AUDITED = 200
+# A vector's cells, its home first.
+_CELLS = [f"cell_{k}" for k in range(CELL_OVERLAP)]
 
 
 def _unit_vectors(vectors: DataFrame) -> DataFrame:
-    """Usable vectors as little-endian doubles of length 1."""
+    """All vectors as little-endian doubles of length 1; ``unit`` is null where a vector links with nothing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = []
             for value in batch.column("embedding").to_pylist():
-                x = np.array(value, dtype=np.float64)
+                x = np.array(value or [], dtype=np.float64)
                 length = np.linalg.norm(x)
                 units.append((x / length).astype("<f8").tobytes() if np.isfinite(length) and length > 0 else None)
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), pa.array(units, pa.binary())], ["vec_id", "label", "unit"])
 
-    usable = vectors.where(F.col("label").isNotNull() & (F.size("embedding") > 0) & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x)))
-    units = usable.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>")).mapInArrow(run, "vec_id long, label string, unit binary")
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x))
+    chosen = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), F.when(usable, F.col("embedding").cast("array<double>")).alias("embedding"))
+    units = chosen.mapInArrow(run, "vec_id long, label string, unit binary")
     # Only vectors of one label and length are ever compared.
-    return units.where("unit is not null").select("vec_id", F.concat_ws(":", F.length("unit"), "label").alias("label"), "unit", F.xxhash64("unit").alias("h1"), F.xxhash64(F.lit(1), "unit").alias("h2"))
+    return units.select("vec_id", F.concat_ws(":", F.length("unit"), "label").alias("label"), "unit", F.xxhash64("unit").alias("h1"), F.xxhash64(F.lit(1), "unit").alias("h2"))
 
 
 def _as_rows(column: pa.Array) -> np.ndarray:
@@ -81,7 +87,7 @@ def _cells(classes: DataFrame) -> DataFrame:
     total = sizes.agg(F.sum("n")).first()[0] or 0
     cell = max(CELL, -(-2 * total // MAX_PIVOTS))
     drawn = F.pmod(F.xxhash64("vec_id", F.lit(7)), F.col("n")) * cell < F.col("n")
-    pivots = classes.join(F.broadcast(sizes), "label").where(drawn | (F.col("vec_id") == F.col("low"))).select("label", "unit").collect()  # MAX_PIVOTS, give or take
+    pivots = classes.join(checked_broadcast(sizes), "label").where(drawn | (F.col("vec_id") == F.col("low"))).select("label", "unit").collect()  # MAX_PIVOTS, give or take
     by_label: dict[str, list[np.ndarray]] = {}
     for row in sorted(pivots):
         by_label.setdefault(row["label"], []).append(np.frombuffer(row["unit"], dtype="<f8"))
@@ -93,10 +99,12 @@ def _cells(classes: DataFrame) -> DataFrame:
             for label in dict.fromkeys(labels):
                 part = batch.take(pa.array(np.flatnonzero(labels == label)))
                 nearest = np.argsort(-(_as_rows(part.column("unit")) @ shared.value[label].T), axis=1, kind="stable")[:, :CELL_OVERLAP]
+                own = np.full((len(nearest), CELL_OVERLAP), -1, dtype=np.int64)
+                own[:, : nearest.shape[1]] = nearest
                 for k in range(nearest.shape[1]):
-                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(nearest[:, k], pa.int64()), pa.array([k == 0] * len(nearest))], [*part.schema.names, "cell", "home"])
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(nearest[:, k], pa.int64()), *map(pa.array, own.T)], [*part.schema.names, "cell", *_CELLS])
 
-    return classes.select("label", "vec_id", "copies", "unit").mapInArrow(run, "label string, vec_id long, copies long, unit binary, cell long, home boolean")
+    return classes.select("label", "vec_id", "copies", "unit").mapInArrow(run, "label string, vec_id long, copies long, unit binary, cell long" + "".join(f", {c} long" for c in _CELLS))
 
 
 def _in_blocks(cells: DataFrame) -> DataFrame:
@@ -126,8 +134,9 @@ def _links_of_task(rows: pd.DataFrame) -> pd.DataFrame:
     copies, block = rows["copies"].to_numpy(), rows["block"].to_numpy()
     apart = rows["low_block"].iat[0] != rows["high_block"].iat[0]
     graph = vector_graph.build(exact.astype(np.float32))
+    cells = rows[_CELLS].to_numpy()
     links, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
-    for query, found in vector_graph.within_range(graph, np.flatnonzero(rows["home"].to_numpy()), MIN_COSINE):
+    for query, found in vector_graph.within_range(graph, np.flatnonzero(cells[:, 0] == rows["cell"].to_numpy()), MIN_COSINE):
         sure = np.zeros(len(query), dtype=bool)
         for k in range(0, len(query), 1 << 16):
             part = slice(k, k + (1 << 16))
@@ -136,6 +145,8 @@ def _links_of_task(rows: pd.DataFrame) -> pd.DataFrame:
             sure &= block[query] != block[found]
         query, found = query[sure], found[sure]
         links += np.bincount(query, weights=copies[found], minlength=len(rows)).astype(np.int64)
+        unseen = (cells[query] != cells[found, :1]).all(axis=1)
+        links += np.bincount(found[unseen], weights=copies[query[unseen]], minlength=len(rows)).astype(np.int64)
         root = _roots(len(rows), query, found, root)
     return pd.DataFrame({"vec_id": rows["vec_id"], "links": links, "root": rows["vec_id"].to_numpy()[root]})
 
@@ -173,9 +184,11 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``.
     """
     work = WorkFolder(vectors.sparkSession, "near-vectors")
-    units = work.store(_unit_vectors(vectors), "units")
+    every = work.store(_unit_vectors(vectors), "units")
+    units = every.where("unit is not null")
     same = ["label", "h1", "h2"]
-    classes = work.store(units.groupBy(*same, "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "classes")
+    classes = units.groupBy(*same, "unit").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+    classes = work.store(classes, "classes")
     cells = work.store(_cells(classes), "cells")
     found = _in_blocks(cells).groupBy("label", "cell", "low_block", "high_block").applyInPandas(_links_of_task, "vec_id long, links long, root long")
     found = work.store(found, "found")
@@ -185,5 +198,5 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     lead = classes.join(linked, "vec_id").join(groups, F.col("vec_id") == F.col("id"), "left")
     lead = lead.select(*same, (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
     usable = units.select("vec_id", *same).join(lead, same).drop(*same)
-    rest = vectors.select(F.col("vec_id").cast("long")).join(units.select("vec_id"), "vec_id", "left_anti").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return usable.unionByName(rest).select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"), F.lit(recall).alias("audited_recall"))
+    rest = every.where("unit is null").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return usable.unionByName(rest).select("*", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"), F.lit(recall).alias("audited_recall"))

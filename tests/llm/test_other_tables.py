@@ -74,6 +74,26 @@ def test_vector_links_match_brute_force(spark):
     true = {i: sum(1 for j, w, other in usable if j != i and other == label and v @ w >= near_vectors.MIN_COSINE) for i, v, label in usable}
     links = sum(true.values())
     assert links > 1000 and all(found[i]["n_links"] <= n for i, n in true.items())
-    assert sum(found[i]["n_links"] for i in true) >= 0.98 * links and found[0]["audited_recall"] >= 0.9
+    assert sum(found[i]["n_links"] for i in true) >= 0.995 * links and found[0]["audited_recall"] >= 0.9
     assert all(tuple(found[i])[:4] == (i, 0, i, True) for i in range(901, 906))
     assert found[900]["component_id"] == found[0]["component_id"] == 0
+
+
+def test_vector_links_count_for_both_ends(spark, monkeypatch):
+    # Small cells, so that many links join vectors whose homes differ.
+    monkeypatch.setattr(near_vectors, "CELL", 12)
+    rng = np.random.default_rng(4)
+    walk = np.cumsum(rng.normal(size=(400, 8)) * 0.15, axis=0) + 1
+    rows = [(i, [float(x) for x in v], 0) for i, v in enumerate(walk)]
+    found = {r["vec_id"]: r["n_links"] for r in near_vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    unit = walk / np.linalg.norm(walk, axis=1, keepdims=True)
+    true = (unit @ unit.T >= near_vectors.MIN_COSINE).sum(axis=1) - 1
+    assert all(found[i] <= n for i, n in enumerate(true)) and sum(found.values()) % 2 == 0
+
+
+def test_vectors_of_missing_and_repeated_ids_keep_their_rows(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, None, 0), (2, [1.0, 0.01], 0), (None, [1.0, 0.0], 0), (None, None, 0)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = near_vectors.near_duplicate_vectors(vectors).select("vec_id", "n_links", "component_id", "kept").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted([(1, 1, 1, True), (1, 0, 1, True), (2, 1, 1, False), (None, 0, None, True), (None, 0, None, True)], key=repr)
+    assert near_vectors.near_duplicate_vectors(vectors.limit(0)).count() == 0
