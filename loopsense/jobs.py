@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loopsense import session
 from loopsense.functions.calendar import epoch_millis
-from loopsense.operators import change_points, export, feature_power, jam_spread, labeling, limit_proposals, models, quality, sequences, sites, stats, unusual_days, weather
+from loopsense.operators import change_points, export, feature_power, jam_spread, labeling, limit_proposals, models, quality, sequences, sites, speed_summaries, stats, unusual_days, weather
 from loopsense.operators import limits as limit_ops
 from loopsense.plans import change_log, feed_export, forecast, requests, restartable, scaled_sets, training
 from loopsense.sources import feed, tables
@@ -522,3 +522,10 @@ def jam_spread_between_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a site is jammed up to an hour after a neighbouring one was."""
     sensors = _sensors(spark, data_dir)
     return jam_spread.jam_spread_between_sites(_examples(spark, data_dir), sensors, sites.sensor_site_groups(sensors))
+
+
+def stored_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 85th percentile speed of each sensor over the year up to each month, read from stored daily summaries alone."""
+    table = session.new_work_dir(spark, "speed-summaries")
+    speed_summaries.store_summaries(spark, _readings(spark, data_dir), table)
+    return speed_summaries.yearly_percentiles(speed_summaries.read_summaries(spark, table), {"p50": 0.5, "p85": 0.85})
