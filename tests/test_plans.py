@@ -31,15 +31,25 @@ TABLE_JOBS = [
     and name not in {"jam_training_set_strict", "jam_classifier", "sensor_profile_clusters",
                      "training_export_restartable", "sensor_site_groups", "jam_share_by_site"}
 ]
+# Dynamic programming over a sensor's days has no built-in form.
+GROUPED_PYTHON_JOBS = {"speed_change_points"}
 
 
-@pytest.mark.parametrize("name", TABLE_JOBS)
+@pytest.mark.parametrize("name", sorted(set(TABLE_JOBS) - GROUPED_PYTHON_JOBS))
 def test_no_python_evaluation_in_plans(spark, sf0001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf0001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
 
 
+@pytest.mark.parametrize("name", sorted(GROUPED_PYTHON_JOBS))
+def test_grouped_python_sees_aggregated_rows_only(spark, sf0001, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf0001))
+    assert plan.count("FlatMapGroupsInPandas") == 1 and plan.index("FlatMapGroupsInPandas") < plan.index("HashAggregate") < plan.index("FileScan")
+    for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
+        assert node not in plan
+
+
 def test_broadcast_bound_counts_rows_and_width(spark):
     from pyspark.sql import functions as F
 
