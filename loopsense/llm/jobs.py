@@ -63,7 +63,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and unigram tokens of every document, for budgets before any text is tokenised."""
     pieces = token_counts.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return token_counts.count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text"), pieces)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, token_counts.fit_scores(docs, pieces))
 
 
 def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

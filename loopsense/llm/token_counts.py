@@ -2,87 +2,165 @@
 
 A text's pre-tokens are its runs without ASCII white space, each behind a
 word mark.  A pre-token counts as the pieces of its likeliest segmentation
-(of equally likely ones, the fewest); a character that no piece covers counts
-as its UTF-8 bytes.
-
-New distinct pre-tokens are put in order, which walks their trie depth first:
-the forward scores of a prefix shared with the word before stand already, and
-only the rest is computed.  The count at each word's end is stored, so later
-occurrences, in this and in later tasks of the worker, are lookups.
-
-Null and empty texts have no tokens.  Repeated rows each get a row.
+(of equally likely ones, the fewest); a character that is in no piece by
+itself may also count as its UTF-8 bytes.
+
+``fit_scores`` learns how likely each piece of a vocabulary is from all
+documents: it counts the distinct pre-tokens once, then repeatedly shares out
+each one's occurrences over its segmentations by their probability and takes
+the pieces' shares as the new probabilities.
+
+Distinct pre-tokens are put in order, which walks their trie depth first: the
+forward scores of a prefix shared with the word before stand already, and only
+the rest is computed.  In counting, the count at each word's end is stored, so
+later occurrences, in this and in later tasks of the worker, are lookups.  In
+learning, what all words below a trie node expect of it is shared out once.
+
+Null and empty texts have no tokens.  Repeated rows each get a row.  An empty
+table gives no rows, and all pieces are then equally likely.  A column named
+``n_words`` or ``n_tokens`` is replaced.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import cache
-from math import log
+from array import array
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from functools import lru_cache
+from itertools import chain
+from math import exp, inf, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loopsense.llm.words import SPACED, WordMemo, scan, slices
-from loopsense.llm.work import with_fields
+from loopsense.llm.work import WorkFolder, with_fields
 
 WORD_MARK = "▁"
-# How much less likely an uncovered byte is than the rarest piece.
-_UNCOVERED = -10.0
-
-
-def zipf_scores(pieces: list[str]) -> dict[str, float]:
-    """Log probabilities for pieces given from common to rare, by Zipf's law."""
-    total = log(sum(1 / rank for rank in range(1, len(pieces) + 1)))
-    return {piece: -log(rank) - total for rank, piece in enumerate(pieces, 1)}
+ROUNDS = 4
+# Occurrences that each piece has before any text is seen, so that none becomes impossible.
+_PRIOR = 0.01
+# Log probability of a byte in a character that is no piece.
+_UNCOVERED = -30.0
 
 
 def load_pieces(model_file: str) -> list[str]:
-    """The text pieces of a ``sentencepiece`` model, best score first."""
+    """The text pieces of a ``sentencepiece`` model; its own scores are left out, since some kinds of model hold only ranks."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model_file)
-    ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-    return [model.id_to_piece(i) for i in sorted(ids, key=lambda i: (-model.get_score(i), i))]
+    return [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
 
 
-class PieceCounter:
-    """Counts pieces of sorted words; forward scores of shared prefixes are computed once."""
+class PieceTrie:
+    """Segmentations of words that come in order; what a word shares with the one before is not worked out again."""
 
-    def __init__(self, scores: dict[str, float]):
+    def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
         self._longest = max(map(len, scores), default=1)
-        self._uncovered = min(scores.values(), default=0.0) + _UNCOVERED
-
-    def counts(self, words: list[str]) -> list[int]:
-        """The number of pieces of each word; ``words`` must be sorted to share prefixes."""
-        get, longest = self._scores.get, self._longest
-        best, count = [0.0], [0]
-        out = []
-        before = ""
+
+    def _ways(self, word: str, end: int) -> list[tuple[int, float, str | None]]:
+        """Start, score and text of every piece that ends at ``end``; an uncovered character has no text."""
+        get = self._scores.get
+        ways = [(start, score, piece) for start in range(max(0, end - self._longest), end) if (score := get(piece := word[start:end])) is not None]
+        if not ways or ways[-1][0] != end - 1:
+            ways.append((end - 1, _UNCOVERED * len(word[end - 1].encode()), None))
+        return ways
+
+    def counts(self, words: Iterable[str]) -> list[int]:
+        """The number of pieces in each word's likeliest segmentation."""
+        best, count, out, before = array("d", [0.0]), array("q", [0]), [], ""
         for word in words:
             shared = len(os.path.commonprefix((before, word)))
             del best[shared + 1 :], count[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                n_bytes = len(word[end - 1].encode())
-                top, fewest = best[end - 1] + n_bytes * self._uncovered, count[end - 1] + n_bytes
-                for start in range(max(0, end - longest), end):
-                    score = get(word[start:end])
-                    if score is not None:
-                        score += best[start]
-                        if score > top or score == top and count[start] + 1 < fewest:
-                            top, fewest = score, count[start] + 1
+                top, fewest = -inf, 0
+                for start, score, piece in self._ways(word, end):
+                    score += best[start]
+                    n = count[start] + (1 if piece else len(word[start].encode()))
+                    if score > top or score == top and n < fewest:
+                        top, fewest = score, n
                 best.append(top)
                 count.append(fewest)
             out.append(count[-1])
             before = word
         return out
 
+    def expected(self, words: Iterable[tuple[str, int]]) -> tuple[dict[str, float], float]:
+        """How often each piece is expected in all segmentations of words with their counts, and the log likelihood of all words."""
+        total: dict[str, float] = defaultdict(float)
+        likelihood = 0.0
+        # For each prefix of the current word: its log probability, and how often a piece is expected to end there.
+        forward, ends, before = array("d", [0.0]), array("d", [0.0]), ""
+        for word, n in chain(words, [("", 0)]):
+            shared = len(os.path.commonprefix((before, word)))
+            while len(forward) > shared + 1:
+                # All words that go on from here have been seen.
+                top, n_ends = forward.pop(), ends.pop()
+                for start, score, piece in self._ways(before, len(forward)):
+                    part = n_ends * exp(forward[start] + score - top)
+                    ends[start] += part
+                    if piece:
+                        total[piece] += part
+            for end in range(shared + 1, len(word) + 1):
+                logs = [forward[start] + score for start, score, _ in self._ways(word, end)]
+                top = max(logs)
+                forward.append(top + log(sum(exp(x - top) for x in logs)))
+                ends.append(0.0)
+            ends[-1] += n
+            likelihood += n * forward[-1]
+            before = word
+        return total, likelihood
+
+
+def distinct_words(docs: DataFrame) -> DataFrame:
+    """``word`` and ``n`` of all pre-tokens."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = scan(part.column("text"), SPACED)
+                _, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([words.text(i).decode() for i in first], pa.string()), pa.array(n, pa.int64())], ["word", "n"])
+
+    return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _expected_pieces(words: DataFrame, scores: Mapping[str, float]) -> tuple[dict[str, float], float]:
+    """``PieceTrie.expected`` over a table of distinct words: a row for each piece comes back."""
+    shared = words.sparkSession.sparkContext.broadcast(dict(scores))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = PieceTrie(shared.value)
+        pairs = ((WORD_MARK + word, n) for batch in batches for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True))
+        total, likelihood = trie.expected(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array([None, *total], pa.string()), pa.array([likelihood, *total.values()], pa.float64())], ["piece", "n"])
+
+    found = dict(words.mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect())
+    shared.unpersist()
+    return found, found.pop(None, 0.0)
+
+
+def fit_scores(docs: DataFrame, pieces: Iterable[str], rounds: int = ROUNDS) -> dict[str, float]:
+    """The log probability of each piece, learned from all texts; more rounds fit them more closely."""
+    pieces = list(dict.fromkeys(pieces))
+    work = WorkFolder(docs.sparkSession, "token-counts")
+    words = work.store(distinct_words(docs).repartitionByRange("word").sortWithinPartitions("word"), "words")
+    scores = dict.fromkeys(pieces, -log(max(1, len(pieces))))
+    for _ in range(rounds):
+        found, _ = _expected_pieces(words, scores)
+        total = log(sum(found.values()) + _PRIOR * len(pieces)) if pieces else 0.0
+        scores = {piece: log(found.get(piece, 0.0) + _PRIOR) - total for piece in pieces}
+    work.drop("words")
+    return scores
+
 
 class _WordCounts:
-    def __init__(self, scores: dict[str, float]):
-        self._counter = PieceCounter(scores)
+    def __init__(self, scores: Mapping[str, float]):
+        self._trie = PieceTrie(scores)
         self._memo = WordMemo(self._learn, self._reset)
         self._reset()
 
@@ -93,7 +171,7 @@ class _WordCounts:
         marked = [WORD_MARK + w.decode() for w in words]
         order = sorted(range(len(marked)), key=marked.__getitem__)
         counts = np.empty(len(marked), dtype=np.int64)
-        counts[order] = self._counter.counts([marked[i] for i in order])
+        counts[order] = self._trie.counts([marked[i] for i in order])
         self._counts = np.concatenate([self._counts, counts])
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,15 +181,16 @@ class _WordCounts:
         return np.diff(words.row_bounds), np.diff(total[words.row_bounds])
 
 
-@cache
-def _word_counts(pieces: tuple[str, ...]) -> _WordCounts:
+@lru_cache(maxsize=1)
+def _word_counts(scores: tuple[tuple[str, float], ...]) -> _WordCounts:
     """Kept between the tasks of a Python worker."""
-    return _WordCounts(zipf_scores(list(pieces)))
+    return _WordCounts(dict(scores))
 
 
-def count_tokens(docs: DataFrame, pieces: list[str]) -> DataFrame:
-    """``docs`` without its text, with ``n_words`` and ``n_tokens``; ``pieces`` go from common to rare."""
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(pieces))
+def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
+    """``docs`` without its text, with ``n_words`` and ``n_tokens``; ``scores`` are the pieces' log probabilities."""
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(scores.items()))
+    docs = docs.drop("n_words", "n_tokens")
     keep = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
