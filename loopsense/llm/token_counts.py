@@ -10,9 +10,8 @@ documents: it counts the distinct pre-tokens once, then repeatedly shares out
 each one's occurrences over its segmentations by their probability and takes
 the pieces' shares as the new probabilities.
 
-Distinct pre-tokens are put in order, which walks their trie depth first: the
-forward scores of a prefix shared with the word before stand already, and only
-the rest is computed.  In counting, the count at each word's end is stored, so
+Distinct pre-tokens form a trie, and the forward score of each prefix that
+words share is computed once.  In counting, the count at each word's end is stored, so
 later occurrences, in this and in later tasks of the worker, are lookups.  In
 learning, what all words below a trie node expect of it is shared out once.
 
@@ -36,11 +35,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loopsense.llm.words import SPACED, WordMemo, scan, slices
+from loopsense.llm.words import SPACED, HashIndex, WordMemo, mix, scan, slices
 from loopsense.llm.work import WorkFolder, with_fields
 
 WORD_MARK = "▁"
 ROUNDS = 4
+# Words up to this length are worked out together, level by level; longer ones, whose levels are nearly empty, one by one.
+LEVELS = 64
+_CHAR_BITS = 21
 # Occurrences that each piece has before any text is seen, so that none becomes impossible.
 _PRIOR = 0.01
 # Log probability of a byte in a character that is no piece.
@@ -116,6 +118,112 @@ class PieceTrie:
         return total, likelihood
 
 
+@lru_cache(maxsize=1)
+def _endings(pieces: tuple[str, ...]) -> tuple[HashIndex, np.ndarray]:
+    """A trie of the pieces read backwards: the steps from state to state, and the piece that is complete in each state, or -1."""
+    steps: dict[int, int] = {}
+    complete = [-1]
+    for number, piece in enumerate(pieces):
+        state = 0
+        for char in reversed(piece):
+            step = state << _CHAR_BITS | ord(char)
+            if step not in steps:
+                steps[step] = len(complete)
+                complete.append(-1)
+            state = steps[step]
+        complete[state] = number
+    index = HashIndex(1 << len(steps).bit_length())
+    index.add(mix(np.fromiter(steps, np.uint64, len(steps)) + np.uint64(1)))
+    return index, np.array(complete)
+
+
+class PieceLevels:
+    """The trie of many words, worked out one level (all prefixes of one length) after another."""
+
+    def __init__(self, words: list[str], scores: Mapping[str, float]):
+        self._index, self._complete = _endings(tuple(scores))
+        self._scores = np.fromiter(scores.values(), np.float64, len(scores))
+        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        self.depth = np.fromiter(map(len, words), np.int64, len(words))
+        starts = np.cumsum(self.depth) - self.depth
+        self.node = np.zeros(len(words), dtype=np.int64)
+        self._parents, self._chars = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+        live = np.arange(len(words))
+        for level in range(1, int(self.depth.max(initial=0)) + 1):
+            live = live[self.depth[live] >= level]
+            nodes, self.node[live] = np.unique(self.node[live] << _CHAR_BITS | chars[starts[live] + level - 1], return_inverse=True)
+            self._parents.append(nodes >> _CHAR_BITS)
+            self._chars.append(nodes & ((1 << _CHAR_BITS) - 1))
+
+    def _ways(self, level: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray | int]]:
+        """Pieces that end at nodes of a level, by length: start level, nodes, start nodes, pieces (-1: none), scores and tokens."""
+        nodes = above = np.arange(len(self._chars[level]))
+        state = np.zeros(len(nodes), dtype=np.int64)
+        for start in range(level - 1, -1, -1):
+            chars = self._chars[start + 1][above]
+            above = self._parents[start + 1][above]
+            state = self._index.find(mix((state << _CHAR_BITS | chars).astype(np.uint64) + np.uint64(1))).astype(np.int64) + 1
+            piece = self._complete[state]
+            if start == level - 1 and len(bare := np.flatnonzero(piece < 0)):
+                size = 1 + sum((chars[bare] >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))
+                yield start, nodes[bare], above[bare], piece[bare], _UNCOVERED * size, size
+            whole = piece >= 0
+            yield start, nodes[whole], above[whole], piece[whole], self._scores[piece[whole]], 1
+            on = state > 0
+            nodes, above, state = nodes[on], above[on], state[on]
+            if not len(nodes):
+                return
+
+    def _at_words(self, levels: list[np.ndarray]) -> np.ndarray:
+        first = np.cumsum([0, *map(len, levels)])
+        return np.concatenate(levels)[first[self.depth] + self.node]
+
+    def counts(self) -> np.ndarray:
+        """The number of pieces in each word's likeliest segmentation."""
+        best, count = [np.zeros(1)], [np.zeros(1, np.int64)]
+        for level in range(1, len(self._chars)):
+            top, fewest = np.full(len(self._chars[level]), -inf), np.zeros(len(self._chars[level]), np.int64)
+            for start, nodes, above, _, score, n in self._ways(level):
+                score, n = best[start][above] + score, count[start][above] + n
+                better = (score > top[nodes]) | (score == top[nodes]) & (n < fewest[nodes])
+                top[nodes[better]], fewest[nodes[better]] = score[better], n[better]
+            best.append(top)
+            count.append(fewest)
+        return self._at_words(count)
+
+    def expected(self, n: np.ndarray) -> tuple[np.ndarray, float]:
+        """How often each piece is expected in all segmentations of the words, which occur ``n`` times, and their log likelihood."""
+        forward, ways = [np.zeros(1)], [[]]
+        for level in range(1, len(self._chars)):
+            total = np.full(len(self._chars[level]), -inf)
+            ways.append(list(self._ways(level)))
+            for start, nodes, above, _, score, _ in ways[-1]:
+                total[nodes] = np.logaddexp(total[nodes], forward[start][above] + score)
+            forward.append(total)
+        ends = []
+        for level, chars in enumerate(self._chars):
+            here = self.depth == level
+            ends.append(np.bincount(self.node[here], n[here], len(chars)).astype(np.float64))
+        found = np.zeros(len(self._scores) + 1)
+        for level in range(len(self._chars) - 1, 0, -1):
+            for start, nodes, above, piece, score, _ in ways[level]:
+                part = ends[level][nodes] * np.exp(forward[start][above] + score - forward[level][nodes])
+                ends[start] += np.bincount(above, part, len(ends[start]))
+                np.add.at(found, piece, part)
+        return found[:-1], float(n @ self._at_words(forward))
+
+
+def count_pieces(words: list[str], scores: Mapping[str, float]) -> np.ndarray:
+    """The number of pieces in each word's likeliest segmentation."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    counts = np.zeros(len(words), dtype=np.int64)
+    short, long = np.flatnonzero(sizes <= LEVELS), np.flatnonzero(sizes > LEVELS)
+    counts[short] = PieceLevels([words[i] for i in short], scores).counts()
+    long = sorted(long.tolist(), key=words.__getitem__)
+    counts[long] = PieceTrie(scores).counts(words[i] for i in long)
+    return counts
+
+
 def distinct_words(docs: DataFrame) -> DataFrame:
     """``word`` and ``n`` of all pre-tokens."""
 
@@ -134,10 +242,21 @@ def _expected_pieces(words: DataFrame, scores: Mapping[str, float]) -> tuple[dic
     shared = words.sparkSession.sparkContext.broadcast(dict(scores))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = PieceTrie(shared.value)
-        pairs = ((WORD_MARK + word, n) for batch in batches for word, n in zip(batch.column("word").to_pylist(), batch.column("n").to_pylist(), strict=True))
-        total, likelihood = trie.expected(pairs)
-        yield pa.RecordBatch.from_arrays([pa.array([None, *total], pa.string()), pa.array([likelihood, *total.values()], pa.float64())], ["piece", "n"])
+        scores = shared.value
+        trie, total, likelihood = PieceTrie(scores), np.zeros(len(scores)), 0.0
+        numbers = {piece: i for i, piece in enumerate(scores)}
+        for batch in batches:
+            words, n = [WORD_MARK + word for word in batch.column("word").to_pylist()], batch.column("n").to_numpy()
+            short = np.fromiter(map(len, words), np.int64, len(words)) <= LEVELS
+            part, gained = PieceLevels([words[i] for i in np.flatnonzero(short)], scores).expected(n[short])
+            few, more = trie.expected((words[i], int(n[i])) for i in np.flatnonzero(~short))
+            total += part
+            likelihood += gained + more
+            for piece, expected in few.items():
+                total[numbers[piece]] += expected
+        seen = np.flatnonzero(total)
+        pieces = list(scores)
+        yield pa.RecordBatch.from_arrays([pa.array([None, *(pieces[i] for i in seen)], pa.string()), pa.array([likelihood, *total[seen]], pa.float64())], ["piece", "n"])
 
     found = dict(words.mapInArrow(run, "piece string, n double").groupBy("piece").agg(F.sum("n")).collect())
     shared.unpersist()
@@ -160,7 +279,7 @@ def fit_scores(docs: DataFrame, pieces: Iterable[str], rounds: int = ROUNDS) ->
 
 class _WordCounts:
     def __init__(self, scores: Mapping[str, float]):
-        self._trie = PieceTrie(scores)
+        self._scores = scores
         self._memo = WordMemo(self._learn, self._reset)
         self._reset()
 
@@ -168,11 +287,7 @@ class _WordCounts:
         self._counts = np.zeros(0, dtype=np.int64)
 
     def _learn(self, words: list[bytes]) -> None:
-        marked = [WORD_MARK + w.decode() for w in words]
-        order = sorted(range(len(marked)), key=marked.__getitem__)
-        counts = np.empty(len(marked), dtype=np.int64)
-        counts[order] = self._trie.counts([marked[i] for i in order])
-        self._counts = np.concatenate([self._counts, counts])
+        self._counts = np.concatenate([self._counts, count_pieces([WORD_MARK + w.decode() for w in words], self._scores)])
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Pre-tokens and tokens of each text."""
