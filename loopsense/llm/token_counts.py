@@ -42,6 +42,8 @@ WORD_MARK = "▁"
 ROUNDS = 4
 # Words up to this length are worked out together, level by level; longer ones, whose levels are nearly empty, one by one.
 LEVELS = 64
+# Words that are learned from at a time: neighbours in order share more of their trie the more there are.
+CHUNK_WORDS = 1 << 16
 _CHAR_BITS = 21
 # Occurrences that each piece has before any text is seen, so that none becomes impossible.
 _PRIOR = 0.01
@@ -232,11 +234,23 @@ def distinct_words(docs: DataFrame) -> DataFrame:
             for part in slices(batch, "text"):
                 words = scan(part.column("text"), SPACED)
                 _, first, n = np.unique(words.hashes, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([words.text(i).decode() for i in first], pa.string()), pa.array(n, pa.int64())], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([words.texts(first).cast(pa.large_string()).cast(pa.string()), pa.array(n, pa.int64())], ["word", "n"])
 
     return docs.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, ``CHUNK_WORDS`` or more at a time."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= CHUNK_WORDS:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _expected_pieces(words: DataFrame, scores: Mapping[str, float]) -> tuple[dict[str, float], float]:
     """``PieceTrie.expected`` over a table of distinct words: a row for each piece comes back."""
     shared = words.sparkSession.sparkContext.broadcast(dict(scores))
@@ -245,7 +259,7 @@ def _expected_pieces(words: DataFrame, scores: Mapping[str, float]) -> tuple[dic
         scores = shared.value
         trie, total, likelihood = PieceTrie(scores), np.zeros(len(scores)), 0.0
         numbers = {piece: i for i, piece in enumerate(scores)}
-        for batch in batches:
+        for batch in _chunks(batches):
             words, n = [WORD_MARK + word for word in batch.column("word").to_pylist()], batch.column("n").to_numpy()
             short = np.fromiter(map(len, words), np.int64, len(words)) <= LEVELS
             part, gained = PieceLevels([words[i] for i in np.flatnonzero(short)], scores).expected(n[short])

@@ -97,6 +97,13 @@ class Words:
     def text(self, i: int) -> bytes:
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
+    def texts(self, numbers: np.ndarray) -> pa.Array:
+        """The words with these numbers, as one binary column."""
+        lengths = self.ends[numbers] - self.starts[numbers]
+        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+        data = self.data[ragged(self.starts[numbers], lengths)]
+        return pa.Array.from_buffers(pa.large_binary(), len(numbers), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and its row offsets; null counts as empty."""
@@ -236,7 +243,7 @@ class WordMemo:
             self._index.clear(len(keys))
             self._forget()
         self._index.add(keys)
-        self._learn([words.text(i) for i in missing[first]])
+        self._learn(words.texts(missing[first]).to_pylist())
         return self._index.find(words.hashes)
 
 
