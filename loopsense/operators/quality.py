@@ -72,13 +72,18 @@ def merge_current_readings(spark, updates: DataFrame, table: str, version: str)
     """Merge ``updates`` into the current-readings table at ``table`` (keyed by sensor and time).
 
     The new version holds the latest version of every (sensor_id, ts) over
-    the old table and the updates; it is published as ``version``.
+    the old table and the updates; it is published as ``version``.  Only the
+    months with updates are read and written again.
     """
+    rows = updates.select(*READINGS_COLUMNS).where(F.col("ts").isNotNull())
+    month = F.year("ts") * 100 + F.month("ts")
+    touched = [str(r["month"]) for r in rows.select(month.alias("month")).distinct().collect()]  # one row a month
+
     def build(current):
-        rows = updates.select(*READINGS_COLUMNS)
-        return latest_reading_version(rows if current is None else current.unionByName(rows))
+        latest = latest_reading_version(rows if current is None else current.select(*READINGS_COLUMNS).unionByName(rows))
+        return latest.withColumn("_month", month).hint("rebalance", "_month")
 
-    return snapshots.publish(spark, table, version, build)
+    return snapshots.publish_parts(spark, table, version, "_month", touched, build)
 
 
 def write_readings_table(readings: DataFrame, path: str) -> None:

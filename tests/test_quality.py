@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from loopsense import session, snapshots
 from loopsense.operators import limits as limit_ops
 from loopsense.operators import quality, stats
 from tests.fixtures import limits_df, readings_df
@@ -125,12 +126,32 @@ def test_current_readings_table_merges_corrections(spark, scratch):
     quality.merge_current_readings(spark, readings_df(spark, first), table, "1")
     quality.merge_current_readings(spark, readings_df(spark, second), table, "2")
     quality.merge_current_readings(spark, readings_df(spark, second), table, "2")
-    from loopsense import snapshots
-
     got = sorted((r.sensor_id, r.velocity) for r in snapshots.read_current(spark, table).collect())
     assert got == [(5, 20.0), (6, 15.0)]
 
 
+def test_a_merge_rewrites_only_the_months_it_touches(spark, scratch):
+    def reading(sensor, time, velocity, received):
+        return (sensor, time, 1, velocity, 0.0, 0.0, 1.0, 1.0, 1.0, received)
+
+    batches = [
+        [reading(5, "2012-01-31 23:59:00", 10.0, "2012-02-01 00:00:05"), reading(5, "2012-02-01 00:00:00", 11.0, "2012-02-01 00:00:05")],
+        [reading(5, "2012-02-01 00:00:00", 12.0, "2012-02-03 00:00:00"), reading(6, "2012-03-01 00:00:00", 13.0, "2012-03-01 00:01:00")],
+        [reading(7, None, 14.0, "2012-03-02 00:00:00")],
+    ]
+    table = f"{scratch}/current"
+    # A table that was written as a whole before is taken over.
+    snapshots.publish(spark, table, "0", lambda _: readings_df(spark, [reading(4, "2011-12-01 00:00:00", 9.0, "2011-12-01 00:00:00")]))
+    for version, rows in enumerate(batches, 1):
+        quality.merge_current_readings(spark, readings_df(spark, rows), table, str(version))
+    assert session.subfolders(spark, f"{table}/v=1") == ["_month=201112", "_month=201201", "_month=201202"]
+    assert session.subfolders(spark, f"{table}/v=2") == ["_month=201202", "_month=201203"]
+    assert session.subfolders(spark, f"{table}/v=3") == []
+    current = snapshots.read_current(spark, table)
+    assert current.columns == readings_df(spark, batches[0]).columns
+    assert sorted((r.sensor_id, r.velocity) for r in current.collect()) == [(4, 9.0), (5, 10.0), (5, 12.0), (6, 13.0)]
+
+
 def test_deduplicated_readings_written_as_a_table(spark, scratch):
     row = (5, "2012-01-01 10:00:00", 1, 10.0, 0.0, 0.0, 1.0, 1.0, 1.0, "2012-01-01 10:00:05")
     quality.write_readings_table(quality.dedup_readings(readings_df(spark, [row, row])), f"{scratch}/dedup")
