@@ -1,5 +1,7 @@
 """Approximate statistics within their stated error, sites against brute force, models on real tables."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from loopsense import jobs
@@ -134,3 +136,17 @@ def test_classifier_report_is_written(spark, sf0001, scratch):
     _, metrics = models.train_and_report(examples, f"{scratch}/model")
     written = json.loads(session.read_marker(spark, f"{scratch}/model.metrics.json"))
     assert written == metrics and 0 <= written["auc"] <= 1 and 0 <= written["accuracy"] <= 1
+
+
+def test_crowded_cells_give_few_links_and_the_same_sites(spark):
+    # Made-up registry: crowds of detectors whose distances lie around the bounds, and some without a usable position.
+    rng = random.Random(5)
+    spots = [(51.0 + 0.0045 * i, 7.0 + 0.006 * j) for i in range(4) for j in range(4)]
+    rows = [(i, round(lat + rng.uniform(0, 0.0027), 4), round(lon + rng.uniform(0, 0.0035), 4)) for i, (lat, lon) in enumerate(rng.choices(spots, k=400))]
+    df = spark.createDataFrame([*rows, (900, None, 7.0), (901, float("nan"), 7.0), (902, 51.0, float("inf"))], "sensor_id bigint, latitude double, longitude double")
+    got = {r.sensor_id: (r.site_id, r.site_size) for r in sites.sensor_site_groups(df).collect()}
+    assert [got.pop(i) for i in (900, 901, 902)] == [(900, 1), (901, 1), (902, 1)]
+    assert got == components_brute(rows) and len({site for site, _ in got.values()}) > 1
+    # 2,000 detectors within the bounds of each other: a link for each, not a pair for each two.
+    crowd = [(i, 51.0001 + rng.uniform(0, 0.0018), 7.0 + rng.uniform(0, 0.0018)) for i in range(2000)]
+    assert sites.site_links(spark.createDataFrame(crowd, "sensor_id bigint, latitude double, longitude double")).count() < 2100
