@@ -264,5 +264,5 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, all columns kept."""
     dirty = find_benchmark_passages(docs, benchmark).where(F.size("spans") > 0).select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
     dirty = WorkFolder(docs.sparkSession, "contaminated").store(dirty, "keys")
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
+    same = docs["doc_id"].eqNullSafe(dirty["_id"]) & (F.xxhash64(docs["text"]) == dirty["_hash"])
     return docs.join(checked_broadcast(dirty), same, "left_anti")

@@ -125,6 +125,7 @@ def schedule_documents(docs: DataFrame, weights: Mapping[str | None, float] | No
 
 def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """All rows and columns of ``docs`` in mixed order: ascending over the partitions, and so over the files they are written to."""
+    # Columns of the places are named by their table, since the documents may have columns called the same.
     places = schedule_documents(docs, weights).groupBy(F.col("doc_id").alias("_id")).agg(F.min("position").alias("_position"))
-    placed = docs.join(places, docs["doc_id"].eqNullSafe(F.col("_id"))).drop("_id")
-    return placed.repartitionByRange("_position").sortWithinPartitions("_position").drop("_position")
+    placed = docs.join(places, docs["doc_id"].eqNullSafe(places["_id"])).drop(places["_id"])
+    return placed.repartitionByRange(places["_position"]).sortWithinPartitions(places["_position"]).drop(places["_position"])

@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from loopsense.llm import chat_format, mixing, near_vectors
+from loopsense.llm import chat_format, decontamination, mixing, near_vectors
 
 
 def test_chats_are_read_back_exactly(spark):
@@ -62,6 +62,15 @@ def test_mix_returns_all_rows_and_columns(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_documents_may_have_columns_named_like_helpers(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} about nothing much", "ab"[i % 2], -i, i * i, "h") for i in range(40)], "doc_id long, text string, source string, _id long, _position long, _hash string")
+    mixed = mixing.mix(docs)
+    assert mixed.columns == docs.columns and sorted(mixed.collect()) == sorted(docs.collect())
+    passages = spark.createDataFrame([(1, "text number 7 about nothing much")], "item_id long, text string")
+    clean = decontamination.remove_contaminated(docs, passages)
+    assert clean.columns == docs.columns and sorted(clean.collect()) == sorted(docs.where("doc_id != 7").collect())
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
