@@ -253,6 +253,16 @@ def test_toxicity_on_held_out_and_disguised_texts(spark):
     assert {r["toxicity"] < 0.01 for r in toxicity.score(probes, nothing).collect()} == {True}
 
 
+def test_toxicity_learns_from_all_labelled_documents(spark):
+    # Made-up texts, all different, and a copy of each third one; one in three is marked toxic.
+    docs = spark.range(15_000).selectExpr("id as doc_id", "concat_ws(' ', 'text', 'n' || id, 'of', 'many', 'm' || id) as text", "cast(id % 3 = 0 as int) as toxic")
+    labelled = docs.unionByName(docs.where("doc_id % 3 = 1").withColumn("doc_id", F.col("doc_id") + 15_000))
+    texts = toxicity.training_texts(labelled.drop("toxic"), labelled.select("doc_id", "toxic"))
+    assert dict(map(tuple, texts.groupBy("toxic").count().collect())) == {1: 5_000, 0: 10_000}
+    short = spark.createDataFrame([(1, "vile", 1), (2, "mean", 1), (3, "Mean", 1), (4, None, 0), (5, "", 0)], "doc_id long, text string, toxic int")
+    assert sorted(r["text"] or "" for r in toxicity.training_texts(short, short.select("doc_id", "toxic")).collect())[1:] in (["mean", "vile"], ["Mean", "vile"])
+
+
 def test_insults_written_apart_are_split_into_words(spark):
     # Made-up texts; the probes hold disguised insults.
     plain = ["you are a good friend", "i see that you have a point", "the loss is a pass to us as well"]
