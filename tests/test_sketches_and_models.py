@@ -150,3 +150,12 @@ def test_crowded_cells_give_few_links_and_the_same_sites(spark):
     # 2,000 detectors within the bounds of each other: a link for each, not a pair for each two.
     crowd = [(i, 51.0001 + rng.uniform(0, 0.0018), 7.0 + rng.uniform(0, 0.0018)) for i in range(2000)]
     assert sites.site_links(spark.createDataFrame(crowd, "sensor_id bigint, latitude double, longitude double")).count() < 2100
+
+
+def test_training_rows_are_dealt_to_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    inputs = spark.range(0, 1_000, numPartitions=1).select("id", *[F.col("id").cast("double").alias(c) for c in ("is_jam", *models.CATEGORICAL, *models.NUMERIC)])
+    spread = models.spread_inputs(inputs, 1_000)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000 and max(sizes) <= 150 and "id" not in spread.columns
+    assert models.spread_inputs(inputs, 100).rdd.getNumPartitions() == 1
