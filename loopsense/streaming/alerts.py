@@ -10,13 +10,16 @@ Readings arrive in ``received_at`` order, and those received more than
 ``max_delay_minutes`` after their time are ignored.  So once a reading has
 arrived, every time further back than that delay is settled.  The watermark
 stands there, and each sensor's state keeps only its unsettled times and the
-jam it is in.  A timer wakes a sensor that sends nothing more.  Messages go out
+jam it is in.  Sensors are dealt to ``GROUPS`` groups, which each keep one state:
+a call of Python costs far more than a sensor's few readings in a batch.  A timer
+wakes a group whose sensors send nothing more.  Messages go out
 as soon as no reading to come can change them; the state and the file sink's
 log keep them from going out twice after a restart.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -33,9 +36,11 @@ from loopsense.streaming.queries import instant
 AFTER_MINUTES = 15
 SILENCE_MINUTES = 30
 MAX_DELAY_MINUTES = 10
+# A checkpoint is bound to this number.
+GROUPS = 2_000
 
 _MINUTE = 60_000_000
-_STATE = "times array<bigint>, jammed array<boolean>, started bigint, last bigint, alerted boolean"
+_STATE = "sensors array<struct<sensor_id bigint, times array<bigint>, jammed array<boolean>, started bigint, last bigint, alerted boolean>>"
 _MESSAGES = "sensor_id bigint, started bigint, message string, at bigint"
 
 
@@ -101,24 +106,29 @@ def jam_messages(readings: DataFrame, limits: DataFrame, ratio: float = DEFAULT_
     examples = label_pairs(on_time, limits, ratio).select("sensor_id", F.unix_micros(instant(F.col("ts"))).alias("time"), jammed.alias("jammed"), "_arrival")
 
     def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sensor = SensorJam(after_minutes * _MINUTE, silence_minutes * _MINUTE)
-        if state.exists:
-            times, jams, sensor.started, sensor.last, sensor.alerted = state.get
+        sensors: defaultdict[int, SensorJam] = defaultdict(lambda: SensorJam(after_minutes * _MINUTE, silence_minutes * _MINUTE))
+        for sensor_id, times, jams, started, last, alerted in state.get[0] if state.exists else ():
+            sensor = sensors[sensor_id]
             sensor.times = dict(zip(times, jams, strict=True))
+            sensor.started, sensor.last, sensor.alerted = started, last, alerted
         for batch in batches:
             known = batch[batch["jammed"].notna()]
-            for time, jam in zip(known["time"].tolist(), known["jammed"].tolist(), strict=True):
-                sensor.add(time, bool(jam))
-        messages = list(sensor.settle(1000 * state.getCurrentWatermarkMs()))
-        wake = sensor.wake_at()
-        if wake is not None:
-            state.update((list(sensor.times), list(sensor.times.values()), sensor.started, sensor.last, sensor.alerted))
-            state.setTimeoutTimestamp(wake)
+            for sensor_id, time, jam in zip(known["sensor_id"].tolist(), known["time"].tolist(), known["jammed"].tolist(), strict=True):
+                sensors[sensor_id].add(time, bool(jam))
+        until = 1000 * state.getCurrentWatermarkMs()
+        messages = [(sensor_id, *message) for sensor_id, sensor in sensors.items() for message in sensor.settle(until)]
+        wakes = {sensor_id: wake for sensor_id, sensor in sensors.items() if (wake := sensor.wake_at()) is not None}
+        if wakes:
+            left = ((sensor_id, sensors[sensor_id]) for sensor_id in wakes)
+            state.update(([(sensor_id, list(s.times), list(s.times.values()), s.started, s.last, s.alerted) for sensor_id, s in left],))
+            state.setTimeoutTimestamp(min(wakes.values()))
         elif state.exists:
             state.remove()
-        yield pd.DataFrame([(key[0], *m) for m in messages], columns=["sensor_id", "started", "message", "at"])
+        if messages:
+            yield pd.DataFrame(messages, columns=["sensor_id", "started", "message", "at"])
 
-    found = examples.groupBy("sensor_id").applyInPandasWithState(follow, _MESSAGES, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    grouped = examples.withColumn("group", F.pmod(F.xxhash64("sensor_id"), F.lit(GROUPS))).groupBy("group")
+    found = grouped.applyInPandasWithState(follow, _MESSAGES, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     started_at, at = (ntz(UNIX_EPOCH) + F.make_dt_interval(secs=(F.col(c) / 1_000_000).cast("decimal(18,6)")) for c in ("started", "at"))
     return found.select("sensor_id", started_at.alias("started_at"), "message", at.alias("at"))
 

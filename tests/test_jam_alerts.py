@@ -98,3 +98,20 @@ def test_stream_alerts_across_a_restart(spark, scratch):
     written = deliver([(-1, far, 0.0, far)])
     assert written.count() == 2 * len(want) > 0
     assert {(r["sensor_id"], r["started_at"]): (r["alert_at"], r["cleared_at"]) for r in alerts.jam_alerts(written).collect()} == want
+
+
+def test_many_sensors_share_few_states(spark, scratch):
+    n = 3 * alerts.GROUPS
+    # Two jammed readings of each sensor, 20 minutes apart, and one far in the future; all made up.
+    rows = spark.range(n).selectExpr("id as sensor_id", "explode(array(0, 20, 1000000)) as minutes")
+    ts = "timestamp_ntz'2012-03-05 08:00:00' + make_dt_interval(0, 0, minutes)"
+    other = [f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in sq.READINGS_SCHEMA[2:9] if f.name != "velocity"]
+    readings = rows.selectExpr("sensor_id", f"{ts} as ts", "10.0d as velocity", *other, f"{ts} as received_at", "minutes")
+    limits = spark.range(n).selectExpr("id as sensor_id", "100.0d as max_velocity")
+    for when in ("minutes <= 20", "minutes > 20 and sensor_id = 0"):
+        readings.where(when).drop("minutes").coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        messages = alerts.jam_messages(sq.read_readings_stream(spark, f"{scratch}/in"), limits)
+        handle = sq.write_parquet_stream(messages, f"{scratch}/out", f"{scratch}/checkpoint")
+        assert max(p["stateOperators"][0]["numRowsTotal"] for p in handle.recentProgress) <= alerts.GROUPS
+    found = alerts.jam_alerts(spark.read.schema(messages.schema).parquet(f"{scratch}/out"))
+    assert found.where("alert_at = started_at + interval 20 minutes and cleared_at = alert_at + interval 30 minutes").count() == found.count() == n
